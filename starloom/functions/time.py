@@ -73,7 +73,7 @@ def date_parts(t, weekday: str = "sunday0") -> list[Column]:
 
 def whole_days_between(start, end) -> Column:
     """Whole elapsed days from ``start`` to ``end`` (a partial day does not count)."""
-    return F.timestampdiff("DAY", _col(start), _col(end))
+    return F.timestamp_diff("DAY", _col(start), _col(end))
 
 
 def months_back_start(as_of, months: int) -> Column:
