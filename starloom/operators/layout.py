@@ -18,13 +18,16 @@ def _ensure_db(spark: SparkSession, db: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{scratch_path(spark, db)}'")
 
 
-def write_bucketed(df: DataFrame, name: str, key: str, buckets: int, db: str = LAYOUT_DB) -> DataFrame:
+def write_bucketed(
+    df: DataFrame, name: str, key: str, buckets: int, db: str = LAYOUT_DB, sort_by: str | None = None
+) -> DataFrame:
     """Write ``df`` as a catalog table hash-bucketed and sorted on ``key``.
 
     Two tables bucketed on the join key with the same bucket count join bucket by bucket:
     the plan has no exchange, so no row moves between tasks. The bucket count is the
-    number of join tasks; size it so one bucket of the larger table fits a task. Each run
-    writes a new table under a unique name.
+    number of join tasks; size it so one bucket of the larger table fits a task. Rows are
+    sorted within each bucket on ``sort_by`` (the key by default). Each run writes a new
+    table under a unique name.
     """
     spark = df.sparkSession
     _ensure_db(spark, db)
@@ -34,7 +37,7 @@ def write_bucketed(df: DataFrame, name: str, key: str, buckets: int, db: str = L
         df.write.mode("overwrite")
         .format("parquet")
         .bucketBy(buckets, key)
-        .sortBy(key)
+        .sortBy(sort_by or key)
         .option("path", path)
         .saveAsTable(table)
     )

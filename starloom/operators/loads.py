@@ -126,3 +126,20 @@ def delete_blockers(parent_keys: DataFrame, child: DataFrame, key: str, child_co
     return parent_keys.select(key).distinct().join(flagged, key, "left").select(
         key, F.coalesce("_ref", F.lit(False)).alias("blocked")
     )
+
+
+def delete_restrict(
+    parent: DataFrame, request: DataFrame, child: DataFrame, key: str, child_col: str, out_path: str
+) -> DataFrame:
+    """Delete the requested parent rows only if no child refers to any of them.
+
+    All or nothing: when some requested key is referenced, nothing is written and every
+    row reports ``deleted`` false; otherwise the parent without the requested keys is
+    written to ``out_path``. Returns one row per requested key with ``blocked`` and
+    ``deleted``.
+    """
+    flags = delete_blockers(request, child, key, child_col)
+    blocked = flags.where(F.col("blocked")).limit(1).count() > 0
+    if not blocked:
+        parent.join(request.select(key), key, "left_anti").write.mode("overwrite").parquet(out_path)
+    return flags.withColumn("deleted", F.lit(not blocked))
