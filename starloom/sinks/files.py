@@ -29,6 +29,9 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return df.select(*columns) if columns else df
 
 
+# Marker written for NULL so that it reads back as NULL while "" reads back as ''.
+CSV_NULL = "\\N"
+
 # CSV options that write every field quoted, double embedded quotes and keep spaces.
 QUOTED_CSV = {
     "header": "true",
@@ -38,16 +41,17 @@ QUOTED_CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": CSV_NULL,
+    "emptyValue": "",
 }
 
 
 def write_csv_quoted(df: DataFrame, path: str) -> None:
     """UTF-8 CSV with a header, every field quoted and embedded quotes doubled.
 
-    Written in parallel as a folder of part files, each with its own header; readers
-    treat the folder as one CSV table.
+    NULL is written as ``\\N`` so it stays distinct from the empty string. Written in
+    parallel as a folder of part files, each with its own header; readers treat the
+    folder as one CSV table.
     """
     df.write.mode("overwrite").options(**QUOTED_CSV).csv(path)
 
@@ -65,6 +69,7 @@ def read_csv_quoted(spark: SparkSession, path: str, schema: StructType) -> DataF
             encoding="UTF-8",
             multiLine="true",
             enforceSchema="false",
+            nullValue=CSV_NULL,
             emptyValue="",
         )
         .csv(path)

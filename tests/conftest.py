@@ -38,3 +38,8 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return os.path.join(data_root(), "odd")
