@@ -12,9 +12,12 @@ def _col(c) -> Column:
 
 
 def blank_to_null(c) -> Column:
-    """Empty or white-space-only text becomes NULL; anything else is kept exactly."""
+    """Empty or white-space-only text becomes NULL; anything else is kept exactly.
+
+    The pattern search stops at the first non-space character, so the test is cheap.
+    """
     c = _col(c)
-    return F.when(F.trim(F.regexp_replace(c, r"\s", "")) != F.lit(""), c)
+    return F.when(c.rlike(r"\S"), c)
 
 
 def blanks_to_null(df: DataFrame) -> DataFrame:

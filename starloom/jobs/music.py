@@ -83,6 +83,16 @@ def top_songs_per_month(spark, d):
     return music.top_songs_per_month(hourly_fact(spark, d), 10)
 
 
+def plays_by_hour_weekday(spark, d):
+    """When do people listen: plays and listeners per hour of day and weekday."""
+    return music.plays_by_hour_weekday(hourly_fact(spark, d))
+
+
+def artist_reach(spark, d):
+    """How far each artist reaches: plays, listeners, songs and the paid share."""
+    return music.artist_reach(hourly_fact(spark, d))
+
+
 def play_hash_key_repeats(spark, d):
     prepare(spark)
     return music.play_hash_key_repeats(_log(spark, d))

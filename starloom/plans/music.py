@@ -22,16 +22,7 @@ from pyspark.sql import functions as F
 from starloom.functions.time import date_parts, epoch_date, epoch_millis, epoch_seconds, month_start
 from starloom.functions.text import truncate_utf8
 from starloom.operators.keys import dense_ids, play_hash, sparse_ids
-from starloom.plans.events import (
-    arrival_order,
-    file_date,
-    has_artist,
-    has_user,
-    is_play,
-    play_order,
-    plays,
-    user_id_int,
-)
+from starloom.plans.events import file_date, has_artist, has_user, is_play, plays, user_id_int
 
 FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
 
@@ -570,3 +561,24 @@ def lookup_song_listeners(listeners: DataFrame, song_title: str) -> DataFrame:
         .select("user_id", "user_first_name", "user_last_name")
         .orderBy("user_id")
     )
+
+
+def plays_by_hour_weekday(fact: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per hour of day and weekday (Sunday=0) over the play fact."""
+    return fact.groupBy(
+        F.hour("start_time").alias("hour"), (F.dayofweek("start_time") - 1).alias("weekday")
+    ).agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("userid").alias("listeners"))
+
+
+def artist_reach(fact: DataFrame) -> DataFrame:
+    """Per matched artist: plays, distinct listeners, distinct songs and the paid share of plays."""
+    return (
+        fact.where(F.col("artistid").isNotNull())
+        .groupBy(F.col("artistid").alias("artist_id"))
+        .agg(
+            F.count(F.lit(1)).alias("plays"),
+            F.count_distinct("userid").alias("listeners"),
+            F.count_distinct("songid").alias("songs"),
+            (F.count_if(F.col("level") == "paid") / F.count(F.lit(1))).alias("paid_share"),
+        )
+    )

@@ -1,6 +1,5 @@
 """Load policies and surrogate keys on small hand-built batches."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import loads
