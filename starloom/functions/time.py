@@ -36,6 +36,11 @@ def month_start(t) -> Column:
     return F.trunc(_col(t), "month")
 
 
+def last_day_of_month(t) -> Column:
+    """Last calendar day of the month of a date or timestamp; NULL for NULL."""
+    return F.last_day(_col(t))
+
+
 def hour_start(t) -> Column:
     return F.date_trunc("hour", _col(t)).cast("timestamp_ntz")
 

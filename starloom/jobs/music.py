@@ -417,3 +417,30 @@ def query_first_tables_load(spark: SparkSession, d: str, out: str | None = None)
             )
         )
     return quality.union_reports(counts)
+
+
+STAR_LOADS = {
+    "lake": lake_star_load,
+    "warehouse": warehouse_star_load,
+    "hourly": hourly_star_load,
+    "row": row_star_load,
+}
+
+
+def music_star(spark: SparkSession, d: str, preset: str = "hourly", out: str | None = None) -> DataFrame:
+    """Load the music star in one of the four styles and report each written table's rows.
+
+    Presets: ``lake`` (partitioned Parquet, every title-and-artist match), ``warehouse``
+    (staged, distinct fact, dense ids from 0), ``hourly`` (unmatched plays kept, content
+    hash ids, checked), ``row`` (one catalog song per play, dense ids from 1).
+    """
+    if preset not in STAR_LOADS:
+        raise ValueError(f"unknown preset {preset!r}; choose one of {sorted(STAR_LOADS)}")
+    prepare(spark)
+    out = out or scratch_path(spark, f"{preset}-star")
+    STAR_LOADS[preset](spark, d, out)
+    counts = [
+        spark.read.parquet(f"{out}/{t}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
+        for t in ("songplays", "users", "songs", "artists", "time")
+    ]
+    return quality.union_reports(counts)

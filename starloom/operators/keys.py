@@ -19,13 +19,18 @@ def dense_ids(df: DataFrame, name: str, start: int = 1, order_by: list | None =
     """Number the rows ``start, start+1, ...`` without sending them through one task.
 
     With ``order_by`` the rows are range-partitioned and sorted on those columns, so the
-    numbers follow that order. Each partition numbers its own rows; a table of per-partition
-    counts (one row per partition) gives every partition its offset. The partitioned rows
-    are checkpointed to the shared checkpoint folder first, so the counts and the numbering
-    see the same rows even if a task is retried elsewhere, and the lineage is cut.
+    numbers follow that order; a row id taken at the scan breaks ties, so many rows with
+    one order value (NULL names, say) still spread over several range partitions. Each
+    partition numbers its own rows; a table of per-partition counts (one row per
+    partition) gives every partition its offset. The partitioned rows are checkpointed to
+    the shared checkpoint folder first, so the counts and the numbering see the same rows
+    even if a task is retried elsewhere, and the lineage is cut.
     """
     checkpoint_root(df.sparkSession)
-    staged = df.orderBy(*order_by) if order_by else df
+    if order_by:
+        staged = df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order_by, "_tie").drop("_tie")
+    else:
+        staged = df
     staged = staged.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
     staged = staged.checkpoint(eager=True)
     counts = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

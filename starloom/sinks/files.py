@@ -20,6 +20,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
         w.write.mode("overwrite").parquet(path)
 
 
+def load_replace(df: DataFrame, path: str, replace: bool = True, partition_by: list[str] | None = None) -> None:
+    """Load a table: replace its rows (empty, then insert) or append to them."""
+    w = df.write.mode("overwrite" if replace else "append")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None, columns: list[str] | None = None) -> DataFrame:
     """Read a Parquet table; a schema recovers partition columns with their declared types."""
     r = spark.read
