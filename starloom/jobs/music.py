@@ -19,6 +19,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from starloom.functions.time import date_parts, epoch_millis
 from starloom.operators import quality
 from starloom.plans import music
 from starloom.session import prepare, scratch_path
@@ -191,11 +192,8 @@ def lake_star_load(spark: SparkSession, d: str, out: str | None = None) -> DataF
     write_parquet(music.dim_users_distinct(log).where(F.col("user_id").isNotNull()), f"{out}/users")
     fact = music.fact_lake(log, songs)
     write_parquet(fact, f"{out}/songplays", ["year", "month"])
-    plays_time = music.plays(log).select(music.epoch_millis("ts").alias("start_time"))
-    t = plays_time.select(
-        "start_time", *music.date_parts("start_time", "sunday1")
-    )
-    write_parquet(t, f"{out}/time", ["year", "month"])
+    plays_time = music.plays(log).select(epoch_millis("ts").alias("start_time"))
+    write_parquet(plays_time.select("start_time", *date_parts("start_time", "sunday1")), f"{out}/time", ["year", "month"])
     return read_songplays(spark, f"{out}/songplays")
 
 
@@ -392,8 +390,9 @@ def query_first_tables_load(spark: SparkSession, d: str, out: str | None = None)
 
     session_items by (session_id, item_in_session); user_sessions by (user_id,
     session_id, item_in_session); song_listeners by (song_title, user_id). Each is
-    hash-partitioned on its partition key and sorted on its clustering key within files,
-    so a lookup reads few row groups. Returns the row count of each table.
+    rebalanced on its partition key (rows of a key stay together unless one key is large
+    enough to be split across tasks) and sorted on partition and clustering keys within
+    files, so a lookup reads few row groups. Returns the row count of each table.
     """
     prepare(spark)
     out = out or scratch_path(spark, "query-first")
@@ -406,7 +405,7 @@ def query_first_tables_load(spark: SparkSession, d: str, out: str | None = None)
     counts = []
     for name, (df, part, clust) in layouts.items():
         (
-            df.repartition(*part)
+            df.hint("rebalance", *part)
             .sortWithinPartitions(*part, *clust)
             .write.mode("overwrite")
             .parquet(f"{out}/{name}")

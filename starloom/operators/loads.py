@@ -119,6 +119,18 @@ def cascade_rekey(table: DataFrame, column: str, key_map: DataFrame, old: str =
     return j.select(*[F.coalesce("_new", table[column]).alias(c) if c == column else table[c] for c in table.columns])
 
 
+def cascade_rekey_tables(tables: dict[str, tuple[DataFrame, str]], key_map: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Rekey a parent and every child referring to it, writing each table anew under ``out``.
+
+    ``tables`` maps a name to ``(frame, key column)``; the parent is one of them. Returns
+    the tables read back from their new location.
+    """
+    spark = key_map.sparkSession
+    for name, (df, column) in tables.items():
+        cascade_rekey(df, column, key_map).write.mode("overwrite").parquet(f"{out}/{name}")
+    return {name: spark.read.parquet(f"{out}/{name}") for name in tables}
+
+
 def delete_blockers(parent_keys: DataFrame, child: DataFrame, key: str, child_col: str) -> DataFrame:
     """The requested parent keys with a ``blocked`` flag: true when a child refers to them."""
     refs = child.select(F.col(child_col).alias(key)).where(F.col(key).isNotNull()).distinct()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from starloom.operators.layout import write_bucketed
+from starloom.sources.files import load_delimited_gzip
 
 LINEORDER_SCHEMA = StructType(
     [
@@ -161,6 +162,35 @@ def store_colocated(lineorder: DataFrame, part: DataFrame, buckets: int) -> tupl
     return fact, write_bucketed(part, "part", "p_partkey", buckets)
 
 
+TABLE_SCHEMAS = {
+    "lineorder": LINEORDER_SCHEMA,
+    "part": PART_SCHEMA,
+    "supplier": SUPPLIER_SCHEMA,
+    "customer": CUSTOMER_SCHEMA,
+    "dwdate": DWDATE_SCHEMA,
+}
+
+
+def load_tables(spark, raw_root: str, out: str, buckets: int) -> dict[str, DataFrame]:
+    """Bulk-load the five tables from '|'-delimited gzip files under ``raw_root/<table>``.
+
+    The fact is stored twice, plain and co-located (bucketed on part key, sorted by date
+    per bucket); the load time of each layout is written to ``out/load_times``. Returns the
+    loaded dimensions and both fact layouts (``lineorder_plain``, ``lineorder``).
+    """
+    loaded = {name: load_delimited_gzip(spark, f"{raw_root}/{name}", schema, "|") for name, schema in TABLE_SCHEMAS.items()}
+    timings = {}
+    _, timings["plain"] = timed(lambda: loaded["lineorder"].write.mode("overwrite").parquet(f"{out}/plain/lineorder"))
+    (fact, part), timings["colocated"] = timed(store_colocated, loaded["lineorder"], loaded["part"], buckets)
+    spark.createDataFrame(list(timings.items()), "layout string, seconds double").write.mode("overwrite").json(
+        f"{out}/load_times"
+    )
+    tables = dict(loaded)
+    tables["lineorder_plain"] = spark.read.parquet(f"{out}/plain/lineorder")
+    tables["lineorder"], tables["part"] = fact, part
+    return tables
+
+
 def timed(fn, *args, **kwargs):
     """Run ``fn`` and return (result, seconds)."""
     t = time.perf_counter()
