@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from starloom.functions.time import date_parts, epoch_date, epoch_millis, epoch_seconds, month_start
 from starloom.functions.text import truncate_utf8
 from starloom.operators.keys import dense_ids, play_hash, sparse_ids
+from starloom.operators.ordered import with_neighbor
 from starloom.plans.events import file_date, has_artist, has_user, is_play, plays, user_id_int
 
 FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
@@ -256,6 +257,16 @@ def last_per_key(df: DataFrame, key: list[str], order) -> DataFrame:
 # ---------------------------------------------------------------- analytics
 
 
+def exact_sum(c):
+    """Sum of seconds as a decimal, returned as a double.
+
+    Adding doubles gives last-digit differences depending on how rows are split over
+    tasks; play lengths carry a few decimals, so a decimal sum is exact and the result
+    is the same for any partitioning.
+    """
+    return F.sum(c.cast("decimal(30,10)")).cast("double")
+
+
 def plays_by_song_level(fact: DataFrame) -> DataFrame:
     """Which songs are users listening to: fact rows per (song, level); NULL song groups misses."""
     return fact.groupBy(F.col("songid").alias("song_id"), "level").agg(F.count(F.lit(1)).alias("plays"))
@@ -326,7 +337,7 @@ def session_summary(log: DataFrame) -> DataFrame:
         F.count_distinct(F.when(play, F.struct("song", "artist"))).alias("distinct_songs"),
         F.min("ts").alias("_tmin"),
         F.max("ts").alias("_tmax"),
-        F.coalesce(F.sum(F.when(play, F.col("length"))), F.lit(0.0)).alias("seconds_played"),
+        F.coalesce(exact_sum(F.when(play, F.col("length"))), F.lit(0.0)).alias("seconds_played"),
     )
     return agg.select(
         "session_id",
@@ -348,7 +359,7 @@ def daily_listening_by_level(log: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("plays"),
             F.count_distinct(F.when(has_user(), F.col("userId"))).alias("listeners"),
-            (F.sum("length") / F.lit(60.0)).alias("minutes"),
+            (exact_sum(F.col("length")) / F.lit(60.0)).alias("minutes"),
         )
     )
 
@@ -431,12 +442,10 @@ def truncate_to_width(log: DataFrame, widths: dict[str, int] = EVENT_TEXT_WIDTHS
 def user_level_history(log: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     """Validity intervals of each user's subscription level.
 
-    A stretch starts at a row whose level differs from the user's previous row. To find
-    the previous row without putting a heavy user's whole history in one task, rows are
-    split into (user, time bucket) groups: each group looks back inside itself, and its
-    first row looks at the last level of the user's previous non-empty bucket, taken from
-    a small per-bucket summary. Only the change points, a far smaller set, are then
-    ordered per user to close each stretch.
+    A stretch starts at a row whose level differs from the user's previous row and ends
+    where the next stretch starts. Both neighbour lookups run per (user, time bucket) with
+    a small per-bucket carry (:func:`starloom.operators.ordered.with_neighbor`), so a user
+    with a huge share of events never lands in one task.
     """
     rows = log.where(has_user()).select(
         user_id_int().alias("user_id"),
@@ -446,26 +455,17 @@ def user_level_history(log: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
         "itemInSession",
         F.floor(F.col("ts") / F.lit(bucket_ms)).alias("_b"),
     )
-    order = F.struct("ts", "sessionId", "itemInSession", "level")
-    buckets = rows.groupBy("user_id", "_b").agg(F.max_by("level", order).alias("_last"))
-    wb = Window.partitionBy("user_id").orderBy("_b")
-    buckets = buckets.select("user_id", "_b", F.lag("_last").over(wb).alias("_carry"))
-    wr = Window.partitionBy("user_id", "_b").orderBy("ts", "sessionId", "itemInSession", "level")
-    marked = rows.withColumns(
-        {"_prev": F.lag("level").over(wr), "_n": F.row_number().over(wr)}
-    ).join(buckets, ["user_id", "_b"])
-    prev = F.when(F.col("_n") == 1, F.col("_carry")).otherwise(F.col("_prev"))
-    starts = marked.where(prev.isNull() | (prev != F.col("level"))).select(
-        "user_id", "level", "ts", "sessionId", "itemInSession"
-    )
-    wc = Window.partitionBy("user_id").orderBy("ts", "sessionId", "itemInSession")
-    out = starts.select(
+    order = ["ts", "sessionId", "itemInSession", "level"]
+    marked = with_neighbor(rows, ["user_id"], "_b", order, "level", "_prev", "previous")
+    starts = marked.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("level"))).drop("_prev")
+    closed = with_neighbor(starts, ["user_id"], "_b", order, "ts", "_next_ts", "next")
+    return closed.select(
         "user_id",
         "level",
         epoch_millis("ts").alias("valid_from"),
-        epoch_millis(F.lead("ts").over(wc)).alias("valid_to"),
+        epoch_millis("_next_ts").alias("valid_to"),
+        F.col("_next_ts").isNull().alias("is_current"),
     )
-    return out.withColumn("is_current", F.col("valid_to").isNull())
 
 
 # ---------------------------------------------------------------- event extract and lookups
