@@ -75,12 +75,16 @@ def snowflake(spark: SparkSession, d: str, out: str | None = None) -> dict[str,
 
 
 def usage_by_state_year(spark, d):
-    s = snowflake(spark, d)
+    """Totals by state, compound and year over the resolved fact (built, not stored)."""
+    t = _t(spark, d)
+    s = usage.build_snowflake(t.usage_estimates, t.county_dictionary)
     return usage.usage_by_state_year(s["usage"], s["compounds"], s["counties"], s["states"])
 
 
 def usage_compound_trend(spark, d):
-    s = snowflake(spark, d)
+    """National totals per compound and year with the yearly change (built, not stored)."""
+    t = _t(spark, d)
+    s = usage.build_snowflake(t.usage_estimates, t.county_dictionary)
     return usage.usage_compound_trend(s["usage"], s["compounds"])
 
 
