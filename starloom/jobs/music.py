@@ -45,26 +45,31 @@ def _songs(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dim_songs(spark, d):
+    """Songs dimension: each distinct song record with a song id (a re-delivered file adds nothing)."""
     prepare(spark)
     return music.dim_songs(_songs(spark, d))
 
 
 def dim_artists(spark, d):
+    """Artists dimension: each distinct artist record with an artist id, as name, location, coordinates."""
     prepare(spark)
     return music.dim_artists(_songs(spark, d))
 
 
 def dim_users_distinct(spark, d):
+    """Users dimension as distinct snapshots among plays; a user who changed level appears per level."""
     prepare(spark)
     return music.dim_users_distinct(_log(spark, d))
 
 
 def dim_users_current(spark, d):
+    """Users dimension, one row per user: identity from the first play, level from the latest."""
     prepare(spark)
     return music.dim_users_current(_log(spark, d))
 
 
 def dim_time(spark, d):
+    """Time dimension: calendar parts of every distinct event second (all pages), weekday Sunday=0."""
     prepare(spark)
     return music.dim_time(_log(spark, d), weekday="sunday0")
 
@@ -81,6 +86,7 @@ def plays_by_song_level(spark, d):
 
 
 def top_songs_per_month(spark, d):
+    """The ten most played matched songs of each month, ties at the cut kept."""
     return music.top_songs_per_month(hourly_fact(spark, d), 10)
 
 
@@ -95,56 +101,67 @@ def artist_reach(spark, d):
 
 
 def play_hash_key_repeats(spark, d):
+    """Content-hash play ids shared by several plays, which a key check must catch."""
     prepare(spark)
     return music.play_hash_key_repeats(_log(spark, d))
 
 
 def song_match_rate(spark, d):
+    """Plays resolved to a catalog song per month under three matching rules."""
     prepare(spark)
     return music.song_match_rate(_log(spark, d), _songs(spark, d))
 
 
 def session_summary(spark, d):
+    """Per session: owner, span, events, plays, distinct songs and seconds played."""
     prepare(spark)
     return music.session_summary(_log(spark, d))
 
 
 def daily_listening_by_level(spark, d):
+    """Daily plays, distinct listeners and minutes played, split by free and paid level."""
     prepare(spark)
     return music.daily_listening_by_level(_log(spark, d))
 
 
 def approx_play_length_quantiles(spark, d):
+    """Approximate median and 95th percentile of play length per month and level."""
     prepare(spark)
     return music.approx_play_length_quantiles(_log(spark, d))
 
 
 def approx_song_listeners(spark, d):
+    """Exact plays and estimated distinct listeners per song, for logs too large to count exactly."""
     prepare(spark)
     return music.approx_song_listeners(_log(spark, d))
 
 
 def late_event_audit(spark, d):
+    """Per log file: rows, rows delivered after their event day and the largest delay in days."""
     prepare(spark)
     return music.late_event_audit(_log(spark, d))
 
 
 def event_log_dedupe(spark, d):
+    """One row per distinct event record with its first file and number of copies."""
     prepare(spark)
     return music.event_log_dedupe(_log(spark, d))
 
 
 def key_sparse(spark, d):
+    """Every play with a unique, non-consecutive 64-bit id assigned without a shuffle."""
     prepare(spark)
     return music.key_sparse(_log(spark, d))
 
 
 def truncate_to_width(spark, d):
+    """Event text cut to the staged column widths in UTF-8 bytes on character boundaries."""
     prepare(spark)
     return music.truncate_to_width(_log(spark, d))
 
 
 def user_level_history(spark, d):
+    """Each user's subscription level as validity intervals, one row per unchanged stretch."""
     prepare(spark)
     return music.user_level_history(_log(spark, d))
 

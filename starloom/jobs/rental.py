@@ -22,89 +22,107 @@ def _t(spark: SparkSession, d: str) -> Tables:
 
 
 def inventory_in_stock(spark, d):
+    """Whether each inventory copy is on the shelf (no open rental)."""
     t = _t(spark, d)
     return rental.inventory_in_stock(t.inventory, t.rentals)
 
 
 def film_in_stock(spark, d):
+    """Inventory copies on the shelf, with their film and store."""
     t = _t(spark, d)
     return rental.film_in_stock(t.inventory, t.rentals)
 
 
 def film_not_in_stock(spark, d):
+    """Inventory copies rented out, with their film and store."""
     t = _t(spark, d)
     return rental.film_not_in_stock(t.inventory, t.rentals)
 
 
 def film_stock_counts(spark, d):
+    """Copies held, on the shelf and out per film and store, with the film title."""
     t = _t(spark, d)
     return rental.film_stock_counts(t.inventory, t.rentals, t.films)
 
 
 def inventory_held_by(spark, d):
+    """The customer on each rented-out copy's open rental."""
     t = _t(spark, d)
     return rental.inventory_held_by(t.rentals)
 
 
 def customer_balance(spark, d, effective: datetime = datetime(2024, 6, 30, 23, 59, 59)):
+    """Each customer's balance at an effective date: fees plus late days minus payments."""
     t = _t(spark, d)
     return rental.customer_balance(t.patrons, t.rentals, t.inventory, t.films, t.payments, effective)
 
 
 def customer_rental_activity(spark, d):
+    """Per customer and rental month: rentals, distinct films, late returns, money paid."""
     t = _t(spark, d)
     return rental.customer_rental_activity(t.rentals, t.inventory, t.films, t.payments)
 
 
 def monthly_store_revenue(spark, d):
+    """Payment revenue and count per store and month, with the change from the month before."""
     t = _t(spark, d)
     return rental.monthly_store_revenue(t.payments, t.rentals, t.inventory)
 
 
 def overdue_rentals(spark, d, as_of: datetime = datetime(2024, 12, 31)):
+    """Rentals out at a date for longer than their film allows, with customer and film."""
     t = _t(spark, d)
     return rental.overdue_rentals(t.rentals, t.inventory, t.films, t.patrons, as_of)
 
 
 def rewards_report(spark, d, as_of: datetime = datetime(2024, 6, 15), min_purchases: int = 3, min_amount=Decimal("10.00")):
+    """Customers whose payment count and total both exceed thresholds in the month three months back."""
     t = _t(spark, d)
     return rental.rewards_report(t.patrons, t.payments, as_of, min_purchases, min_amount)
 
 
 def report_actor_films(spark, d):
+    """Per actor, their films grouped by category as one text line."""
     t = _t(spark, d)
     return rental.report_actor_films(t.actors, t.film_actors, t.films)
 
 
 def report_customers(spark, d):
+    """Customer list with a flattened address and an active flag."""
     return rental.report_customers(_t(spark, d).patrons)
 
 
 def report_films(spark, d):
+    """Films that have a category and a cast, with price and the cast's names."""
     t = _t(spark, d)
     return rental.report_films(t.films, t.film_actors, t.actors)
 
 
 def report_films_capitalized(spark, d):
+    """As report_films, with actor names capitalized and run together."""
     t = _t(spark, d)
     return rental.report_films_capitalized(t.films, t.film_actors, t.actors)
 
 
 def report_sales_by_category(spark, d):
+    """Total payments per film category, largest first."""
     t = _t(spark, d)
     return rental.report_sales_by_category(t.payments, t.rentals, t.inventory, t.films)
 
 
 def report_sales_by_store(spark, d):
+    """Total payments per store holding the rented copy, with location label and manager."""
     t = _t(spark, d)
     return rental.report_sales_by_store(t.payments, t.rentals, t.inventory, t.stores)
 
 
 def report_staff(spark, d):
+    """Store managers with the store's flattened address."""
     return rental.report_staff(_t(spark, d).stores)
 
 
 def film_search_terms(spark, d):
+    """Search terms with word positions from film titles and descriptions."""
     return rental.film_search_terms(_t(spark, d).films)
 
 

@@ -48,18 +48,22 @@ def check_unique_key(spark, d):
 
 
 def dim_compounds(spark, d):
+    """Compounds dimension: each distinct compound name once, ids in name order."""
     return usage.dim_compounds(_t(spark, d).usage_estimates)
 
 
 def dim_states(spark, d):
+    """States dimension: one name per state code, the most frequent one."""
     return usage.dim_states(_t(spark, d).county_dictionary)
 
 
 def dim_counties(spark, d):
+    """Counties dimension keyed by state and county code, ids in key order."""
     return usage.dim_counties(_t(spark, d).county_dictionary)
 
 
 def usage_unresolved(spark, d):
+    """Usage rows whose compound is missing or whose county is unknown, with the reason."""
     t = _t(spark, d)
     return usage.usage_unresolved(t.usage_estimates, t.county_dictionary)
 
