@@ -25,8 +25,11 @@ def append(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def _pick(df: DataFrame, key: list[str], order: Column, last: bool) -> DataFrame:
+    """One row per key, first or last in (rank, order); rows tied on both are told apart by
+    their own values, so the choice never depends on how rows were split over tasks."""
     others = [c for c in df.columns if c not in key]
-    ordering = F.struct(*[F.col(_RANK)], order)
+    values = [c for c in others if c != _RANK]
+    ordering = F.struct(F.col(_RANK), order, F.struct(*values))
     agg = F.max_by if last else F.min_by
     return (
         df.groupBy(*key)

@@ -235,21 +235,25 @@ def fact_row(log: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def first_per_key(df: DataFrame, key: list[str], order) -> DataFrame:
-    """The first row per key in ``order`` (a keyed min_by, combined before the shuffle)."""
+    """The first row per key in ``order`` (a keyed min_by, combined before the shuffle).
+
+    Rows tied on ``order`` are told apart by their own values, so the pick is the same
+    however rows are split over tasks.
+    """
     others = [c for c in df.columns if c not in key]
     return (
         df.groupBy(*key)
-        .agg(F.min_by(F.struct(*others), order).alias("_r"))
+        .agg(F.min_by(F.struct(*others), F.struct(order, F.struct(*others))).alias("_r"))
         .select(*key, *[F.col(f"_r.{c}").alias(c) for c in others])
     )
 
 
 def last_per_key(df: DataFrame, key: list[str], order) -> DataFrame:
-    """The last row per key in ``order``."""
+    """The last row per key in ``order``; ties go to the greatest row values."""
     others = [c for c in df.columns if c not in key]
     return (
         df.groupBy(*key)
-        .agg(F.max_by(F.struct(*others), order).alias("_r"))
+        .agg(F.max_by(F.struct(*others), F.struct(order, F.struct(*others))).alias("_r"))
         .select(*key, *[F.col(f"_r.{c}").alias(c) for c in others])
     )
 

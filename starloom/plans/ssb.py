@@ -107,14 +107,17 @@ def discount_revenue(
 def brand_revenue(
     lineorder: DataFrame, dwdate: DataFrame, part: DataFrame, supplier: DataFrame, category: str, region: str
 ) -> DataFrame:
-    """Revenue by year and brand for one part category and one supplier region."""
+    """Revenue by year and brand for one part category and one supplier region.
+
+    Fact rows without an order date still count, under a NULL year.
+    """
     p = part.where(F.col("p_category") == category).select("p_partkey", "p_brand1")
     s = supplier.where(F.col("s_region") == region).select("s_suppkey")
     lo = lineorder.select("lo_partkey", "lo_suppkey", "lo_orderdate", "lo_revenue")
     j = (
         lo.join(p, lo["lo_partkey"] == p["p_partkey"])
         .join(s, lo["lo_suppkey"] == s["s_suppkey"])
-        .join(_dates(dwdate.select("d_datekey", "d_year")), lo["lo_orderdate"] == F.col("d_datekey"))
+        .join(_dates(dwdate.select("d_datekey", "d_year")), lo["lo_orderdate"] == F.col("d_datekey"), "left")
     )
     return j.groupBy("d_year", "p_brand1").agg(F.sum("lo_revenue").cast("bigint").alias("revenue")).select(
         "revenue", "d_year", "p_brand1"
