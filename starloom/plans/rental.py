@@ -7,7 +7,8 @@ total first removes repeated payment rows.
 
 ``films``, ``actors``, ``film_actors`` and ``stores`` are catalogs of fixed size; they
 are broadcast to the tasks holding the growing tables (rentals, payments, inventory,
-patrons), which are never broadcast by hand. Joins between growing tables are left to
+patrons) once their estimated size is checked, and the growing tables are never
+broadcast by hand. Joins between growing tables are left to
 adaptive execution, which broadcasts a side only after measuring it.
 """
 
@@ -19,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.aggregates import group_concat
+from starloom.operators.broadcast import small_side
 from starloom.functions.text import capitalize, full_name
 from starloom.functions.time import month_start, months_back_start, whole_days_between
 
 
 def catalog(df: DataFrame) -> DataFrame:
-    """Mark a fixed-size catalog table for broadcast."""
-    return F.broadcast(df)
+    """Broadcast a fixed-size catalog table, after checking its estimated size."""
+    return small_side(df)
 
 
 def unique_payments(payments: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ both the fact and the part table, so their join needs no exchange) and sorted by
 ``lo_orderdate`` within buckets. Dimension tables are joined after their filters; a
 filtered dimension is small, and adaptive execution broadcasts it once measured. The
 date dimension has one row per calendar day, a size bounded by the calendar, so it is
-broadcast explicitly.
+broadcast after a size check.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from starloom.operators.broadcast import small_side
 from starloom.operators.layout import write_bucketed
 from starloom.sources.files import load_delimited_gzip
 
@@ -89,7 +90,7 @@ def date_dimension(dates: DataFrame, col: str = "date") -> DataFrame:
 
 
 def _dates(dwdate: DataFrame) -> DataFrame:
-    return F.broadcast(dwdate)
+    return small_side(dwdate)
 
 
 def discount_revenue(

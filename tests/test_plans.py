@@ -46,3 +46,13 @@ def test_no_python_evaluation(spark, sf001, job):
 def test_fixed_size_catalog_is_broadcast(spark, sf001):
     p = plan(rental.film_stock_counts(spark, sf001))
     assert "BroadcastHashJoin" in p
+
+
+def test_broadcast_only_below_the_size_limit(spark, sf001):
+    from starloom.operators.broadcast import estimated_bytes, small_side
+    from starloom.sources.tables import read_table
+
+    films = read_table(spark, sf001, "films")
+    assert 0 < estimated_bytes(films) < 64 * 1024 * 1024
+    assert "ResolvedHint" in small_side(films)._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in small_side(films, limit=10)._jdf.queryExecution().analyzed().toString()
