@@ -424,7 +424,7 @@ def query_first_tables_load(spark: SparkSession, d: str, out: str | None = None)
         (
             df.hint("rebalance", *part)
             .sortWithinPartitions(*part, *clust)
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .parquet(f"{out}/{name}")
         )
         counts.append(

@@ -34,7 +34,7 @@ def write_bucketed(
     table = f"{db}.{name}_{uuid.uuid4().hex[:10]}"
     path = scratch_path(spark, f"bucketed-{name}")
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .format("parquet")
         .bucketBy(buckets, key)
         .sortBy(sort_by or key)
@@ -53,7 +53,7 @@ def write_range_sorted(df: DataFrame, path: str, key: str, files: int | None = N
     """
     spark = df.sparkSession
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, F.col(key)).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(n, F.col(key)).sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
 
 
 def reset_namespace(spark: SparkSession, db: str, tables: list[str], source, afresh: bool = True) -> DataFrame:

@@ -130,7 +130,7 @@ def cascade_rekey_tables(tables: dict[str, tuple[DataFrame, str]], key_map: Data
     """
     spark = key_map.sparkSession
     for name, (df, column) in tables.items():
-        cascade_rekey(df, column, key_map).write.mode("overwrite").parquet(f"{out}/{name}")
+        cascade_rekey(df, column, key_map).write.mode("errorifexists").parquet(f"{out}/{name}")
     return {name: spark.read.parquet(f"{out}/{name}") for name in tables}
 
 
@@ -156,5 +156,5 @@ def delete_restrict(
     flags = delete_blockers(request, child, key, child_col)
     blocked = flags.where(F.col("blocked")).limit(1).count() > 0
     if not blocked:
-        parent.join(request.select(key), key, "left_anti").write.mode("overwrite").parquet(out_path)
+        parent.join(request.select(key), key, "left_anti").write.mode("errorifexists").parquet(out_path)
     return flags.withColumn("deleted", F.lit(not blocked))

@@ -184,9 +184,9 @@ def load_tables(spark, raw_root: str, out: str, buckets: int) -> dict[str, DataF
     """
     loaded = {name: load_delimited_gzip(spark, f"{raw_root}/{name}", schema, "|") for name, schema in TABLE_SCHEMAS.items()}
     timings = {}
-    _, timings["plain"] = timed(lambda: loaded["lineorder"].write.mode("overwrite").parquet(f"{out}/plain/lineorder"))
+    _, timings["plain"] = timed(lambda: loaded["lineorder"].write.mode("errorifexists").parquet(f"{out}/plain/lineorder"))
     (fact, part), timings["colocated"] = timed(store_colocated, loaded["lineorder"], loaded["part"], buckets)
-    spark.createDataFrame(list(timings.items()), "layout string, seconds double").write.mode("overwrite").json(
+    spark.createDataFrame(list(timings.items()), "layout string, seconds double").write.mode("errorifexists").json(
         f"{out}/load_times"
     )
     tables = dict(loaded)

@@ -7,25 +7,59 @@ from pyspark.sql.types import StructType
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a Parquet table; with ``partition_by``, one folder per partition value.
+    """Write a Parquet table to a new path; with ``partition_by``, one folder per value.
 
     Rows are first rebalanced on the partition columns so each task writes few folders
     and files come out at a sensible size instead of one tiny file per task and folder.
+    The write fails if ``path`` exists: a job replaces a table by writing a new one (a
+    fresh scratch path, or a new version under :func:`load_replace`), never by deleting.
     """
     w = df
     if partition_by:
         w = df.hint("rebalance", *partition_by)
-        w.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        w.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     else:
-        w.write.mode("overwrite").parquet(path)
+        w.write.mode("errorifexists").parquet(path)
 
 
-def load_replace(df: DataFrame, path: str, replace: bool = True, partition_by: list[str] | None = None) -> None:
-    """Load a table: replace its rows (empty, then insert) or append to them."""
-    w = df.write.mode("overwrite" if replace else "append")
+def table_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers of a versioned table: its ``version=<n>`` folders, ascending."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and n.split("=", 1)[1].isdigit())
+
+
+def load_replace(df: DataFrame, root: str, replace: bool = True, partition_by: list[str] | None = None) -> str:
+    """Load a versioned table at ``root``: replace its rows, or append to them.
+
+    Replacing writes the rows as a new version folder; appending adds them to the
+    current version. Earlier versions are left in place (nothing is deleted), and
+    :func:`read_current` reads the latest one. Returns the folder written.
+    """
+    spark = df.sparkSession
+    versions = table_versions(spark, root)
+    if replace or not versions:
+        target = f"{root.rstrip('/')}/version={(versions[-1] + 1) if versions else 1}"
+        w = df.write.mode("errorifexists")
+    else:
+        target = f"{root.rstrip('/')}/version={versions[-1]}"
+        w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    w.parquet(target)
+    return target
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The latest version of a table written by :func:`load_replace`."""
+    versions = table_versions(spark, root)
+    if not versions:
+        raise FileNotFoundError(f"no version of a table under {root}")
+    return spark.read.parquet(f"{root.rstrip('/')}/version={versions[-1]}")
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None, columns: list[str] | None = None) -> DataFrame:
@@ -61,7 +95,7 @@ def write_csv_quoted(df: DataFrame, path: str) -> None:
     parallel as a folder of part files, each with its own header; readers treat the
     folder as one CSV table.
     """
-    df.write.mode("overwrite").options(**QUOTED_CSV).csv(path)
+    df.write.mode("errorifexists").options(**QUOTED_CSV).csv(path)
 
 
 def read_csv_quoted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.time import last_day_of_month
 from starloom.operators.relational import preview, sql_over
-from starloom.sinks.files import load_replace, read_csv_quoted, write_csv_quoted
+from starloom.sinks.files import load_replace, read_csv_quoted, read_current, write_csv_quoted
 from starloom.sources import files, staging
 
 
@@ -86,8 +86,9 @@ def test_replace_or_append_and_bound_sql(spark, tmp_path):
     load_replace(df, str(tmp_path / "t"), replace=False)
     load_replace(df, str(tmp_path / "u"))
     load_replace(df, str(tmp_path / "u"))
-    assert spark.read.parquet(str(tmp_path / "t")).count() == 4
-    assert spark.read.parquet(str(tmp_path / "u")).count() == 2
+    assert read_current(spark, str(tmp_path / "t")).count() == 4
+    assert read_current(spark, str(tmp_path / "u")).count() == 2
+    assert sorted(p.name for p in (tmp_path / "u").iterdir()) == ["version=1", "version=2"]
     out = sql_over(spark, "SELECT k FROM t WHERE k = :k", {"t": df}, {"k": 2})
     assert [r.k for r in out.collect()] == [2]
     assert [r.k for r in preview(df, 1, ["k"]).collect()] == [1]
