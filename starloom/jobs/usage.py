@@ -92,6 +92,13 @@ def usage_compound_trend(spark, d):
     return usage.usage_compound_trend(s["usage"], s["compounds"])
 
 
+def usage_county_coverage(spark, d):
+    """Share of each state's dictionary counties that report any use, per year."""
+    t = _t(spark, d)
+    s = usage.build_snowflake(t.usage_estimates, t.county_dictionary)
+    return usage.usage_county_coverage(s["usage"], s["counties"], s["states"])
+
+
 def check_snowflake(tables: dict[str, DataFrame]) -> DataFrame:
     """Every table has rows; compound, county and state keys are unique."""
     checks = [quality.check_not_empty(tables[n], n) for n in ("compounds", "states", "counties", "usage")]
