@@ -382,8 +382,12 @@ def approx_play_length_quantiles(log: DataFrame, accuracy: int = 10000) -> DataF
     return q.select("month", "level", "plays", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
-def approx_song_listeners(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact plays and HyperLogLog++ estimated distinct listeners per (song, artist)."""
+def approx_song_listeners(log: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Exact plays and HyperLogLog++ estimated distinct listeners per (song, artist).
+
+    With a relative standard deviation of 2% about 95% of estimates fall within 4% of the
+    true count, and each group's sketch stays near 3 KB however many plays it has.
+    """
     p = plays(log).where(has_user())
     return p.groupBy("song", "artist").agg(
         F.count(F.lit(1)).alias("plays"),
