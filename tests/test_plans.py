@@ -56,3 +56,24 @@ def test_broadcast_only_below_the_size_limit(spark, sf001):
     assert 0 < estimated_bytes(films) < 64 * 1024 * 1024
     assert "ResolvedHint" in small_side(films)._jdf.queryExecution().analyzed().toString()
     assert "ResolvedHint" not in small_side(films, limit=10)._jdf.queryExecution().analyzed().toString()
+
+
+def test_colocated_fact_joins_parts_without_exchange(spark):
+    from pyspark.sql import functions as F
+
+    from starloom.plans import ssb
+
+    lo = spark.range(0, 2000).select(
+        F.col("id").alias("lo_orderkey"), F.lit(1).alias("lo_linenumber"), F.lit(0).cast("bigint").alias("lo_custkey"),
+        (F.col("id") % 50).alias("lo_partkey"), F.lit(0).cast("bigint").alias("lo_suppkey"),
+        (F.lit(19970101) + F.col("id") % 28).cast("int").alias("lo_orderdate"), F.lit(1.0).alias("lo_quantity"),
+        F.col("id").alias("lo_extendedprice"), F.lit(2).alias("lo_discount"), F.col("id").alias("lo_revenue"),
+    )
+    part = spark.range(0, 50).select(F.col("id").alias("p_partkey"), F.lit("n").alias("p_name"),
+                                     F.lit("PROMO").alias("p_category"), F.lit("B").alias("p_brand1"))
+    fact, p = ssb.store_colocated(lo, part, 4)
+    plan_text = plan(ssb.daily_revenue(fact, p))
+    assert "Exchange hashpartitioning(lo_partkey" not in plan_text
+    assert "Exchange hashpartitioning(p_partkey" not in plan_text
+    dates = ssb.date_dimension(spark.createDataFrame([("1997-01-05",)], "date string"))
+    assert "BroadcastHashJoin" in plan(ssb.discount_revenue(fact, dates))
