@@ -6,7 +6,6 @@ from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.operators import quality
 from starloom.operators.keys import continue_sequence
