@@ -191,11 +191,17 @@ SONGPLAYS_SCHEMA = StructType(
 )
 
 
-def lake_star_load(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+def lake_star_load(
+    spark: SparkSession, d: str, out: str | None = None, songs_partition_by: tuple[str, ...] = ("year", "artist_id")
+) -> DataFrame:
     """Build the five-table star from the raw inputs and write it as partitioned Parquet.
 
-    songs by (year, artist_id), time and songplays by (year, month); users and artists
-    plain. Every table is replaced on a rerun. Returns the songplays table as written.
+    songs by ``songs_partition_by`` (year and artist by default), time and songplays by
+    (year, month); users and artists plain. Each run writes a new set of tables, so a rerun
+    never appends. Returns the songplays table as written.
+
+    Partitioning songs by artist makes one small file per artist and year; for a large
+    catalog pass ``songs_partition_by=("year",)``.
     """
     prepare(spark)
     out = out or scratch_path(spark, "lake-star")
@@ -203,7 +209,7 @@ def lake_star_load(spark: SparkSession, d: str, out: str | None = None) -> DataF
     write_parquet(
         songs.where(F.col("song_id").isNotNull()).select("song_id", "title", "artist_id", "year", "duration"),
         f"{out}/songs",
-        ["year", "artist_id"],
+        list(songs_partition_by),
     )
     write_parquet(music.dim_artists(songs), f"{out}/artists")
     write_parquet(music.dim_users_distinct(log).where(F.col("user_id").isNotNull()), f"{out}/users")
