@@ -32,21 +32,25 @@ def with_neighbor(
     if direction not in ("previous", "next"):
         raise ValueError("direction is 'previous' or 'next'")
     prev = direction == "previous"
+    # NULL keys form a group of their own, as in a window. Each key column becomes a NULL
+    # flag plus a NULL-free value, so the window and the join to the carry table share
+    # plain equality keys and the window's partitioning serves the join without a shuffle.
+    types = dict(df.dtypes)
+    flat = []
+    staged = df
+    for i, c in enumerate(key):
+        default = F.lit("") if types[c] == "string" else F.lit(0).cast(types[c])
+        staged = staged.withColumns({f"_kn{i}": F.col(c).isNull(), f"_kv{i}": F.coalesce(F.col(c), default)})
+        flat += [f"_kn{i}", f"_kv{i}"]
     ordering = F.struct(*order)
     edge = (F.max_by if prev else F.min_by)(F.col(value), ordering).alias("_edge")
-    summary = df.groupBy(*key, bucket).agg(edge)
-    wb = Window.partitionBy(*key).orderBy(bucket)
-    cols = [*key, bucket]
-    carry = summary.select(
-        *[F.col(c).alias(f"_c{i}") for i, c in enumerate(cols)],
-        (F.lag("_edge") if prev else F.lead("_edge")).over(wb).alias("_carry"),
-    )
+    summary = staged.groupBy(*flat, bucket).agg(edge)
+    wb = Window.partitionBy(*flat).orderBy(bucket)
+    carry = summary.select(*flat, bucket, (F.lag("_edge") if prev else F.lead("_edge")).over(wb).alias("_carry"))
     inner_order = [F.col(c) for c in order] if prev else [F.col(c).desc() for c in order]
-    wr = Window.partitionBy(*cols).orderBy(*inner_order)
-    marked = df.withColumns({"_inner": F.lag(value).over(wr), "_n": F.row_number().over(wr)})
-    # NULL keys form a group of their own, as in a window, so the join is NULL-safe
-    cond = [marked[c].eqNullSafe(carry[f"_c{i}"]) for i, c in enumerate(cols)]
-    out = marked.join(carry, cond).drop(*[f"_c{i}" for i in range(len(cols))])
+    wr = Window.partitionBy(*flat, bucket).orderBy(*inner_order)
+    marked = staged.withColumns({"_inner": F.lag(value).over(wr), "_n": F.row_number().over(wr)})
+    out = marked.join(carry, [*flat, bucket])
     return out.withColumn(name, F.when(F.col("_n") == 1, F.col("_carry")).otherwise(F.col("_inner"))).drop(
-        "_inner", "_n", "_carry"
+        "_inner", "_n", "_carry", *flat
     )

@@ -23,6 +23,7 @@ from starloom.functions.time import date_parts, epoch_date, epoch_millis, epoch_
 from starloom.functions.text import truncate_utf8
 from starloom.operators.keys import dense_ids, play_hash, sparse_ids
 from starloom.operators.ordered import with_neighbor
+from starloom.session import checkpoint_root
 from starloom.plans.events import file_date, has_artist, has_user, is_play, plays, user_id_int
 
 FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
@@ -453,7 +454,8 @@ def user_level_history(log: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     A stretch starts at a row whose level differs from the user's previous row and ends
     where the next stretch starts. Both neighbour lookups run per (user, time bucket) with
     a small per-bucket carry (:func:`starloom.operators.ordered.with_neighbor`), so a user
-    with a huge share of events never lands in one task.
+    with a huge share of events never lands in one task. The log rows are shuffled once;
+    the change points are checkpointed before the second lookup.
     """
     rows = log.where(has_user()).select(
         user_id_int().alias("user_id"),
@@ -466,6 +468,10 @@ def user_level_history(log: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     order = ["ts", "sessionId", "itemInSession", "level"]
     marked = with_neighbor(rows, ["user_id"], "_b", order, "level", "_prev", "previous")
     starts = marked.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("level"))).drop("_prev")
+    # the change points feed both sides of the next lookup; checkpointing them (a small
+    # table) to the shared folder keeps the log rows from being shuffled a second time
+    checkpoint_root(log.sparkSession)
+    starts = starts.checkpoint(eager=True)
     closed = with_neighbor(starts, ["user_id"], "_b", order, "ts", "_next_ts", "next")
     return closed.select(
         "user_id",
