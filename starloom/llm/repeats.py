@@ -11,7 +11,8 @@ three steps, none of which loses a match:
 3. What is left are different pieces round the same anchor. Their values are fetched once per
    piece and dealt to shards by anchor; the caller's ``search`` finds the repeated windows there.
    Anchors with more than ``shared_limit`` different pieces, such as a boilerplate line in
-   millions of texts, would overfill a shard. Their windows are counted one by one by hash.
+   millions of texts, would overfill a shard. Their windows are dealt by hash to as many tasks as
+   the excess asks for, and counted there.
 """
 
 from __future__ import annotations
@@ -80,7 +81,7 @@ def _pieces(docs: DataFrame, windows: Windows) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, windows: Windows, search: Callable[[list[np.ndarray]], list[np.ndarray]],
-                   shard_values: int = 400_000, shared_limit: int = 500) -> DataFrame:
+                   shard_values: int = 400_000, shared_limit: int = 5_000) -> DataFrame:
     """``(doc_id, low, high)``: spans covered by windows that also start elsewhere. Spans may overlap.
 
     ``docs`` has ``doc_id`` (unique) and ``text``. ``search`` gets the pieces of a shard, all
@@ -112,23 +113,28 @@ def repeated_spans(docs: DataFrame, windows: Windows, search: Callable[[list[np.
                 out = []
                 for i in range(len(at) - 1):
                     for k in range(ends[row + i], ends[row + i + 1]):
-                        span = slice(at[i] + low[k], at[i] + high[k])
-                        if kinds_[k] <= shared_limit:
-                            out.append((ids[row + i], low[k], anchor[k], copied_[k], values[span].tobytes(), None))
-                        else:
-                            start = np.arange(span.start, span.stop - size + 1)
-                            seen = arrays.span_hash(prefix, start, start + size)
-                            out.append((ids[row + i], low[k], anchor[k], copied_[k], None, seen.view(np.int64)))
+                        piece = (ids[row + i], low[k], anchor[k], copied_[k])
+                        parts = -(-int(kinds_[k]) // shared_limit)
+                        first, last = at[i] + low[k], at[i] + high[k]
+                        if parts == 1:
+                            out.append((*piece, 0, values[first:last].tobytes(), None))
+                            continue
+                        start = np.arange(first, last - size + 1)
+                        hashes = arrays.span_hash(prefix, start, start + size)
+                        for part in range(parts):
+                            step = np.flatnonzero(hashes % np.uint64(parts) == part)
+                            if len(step):
+                                out.append((*piece, part, hashes[step].tobytes(), step.astype(np.int32).tobytes()))
                 if out:
-                    names = ["doc_id", "low", "anchor", "copied", "body", "hashes"]
-                    kinds_of = [pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.binary(), pa.list_(pa.int64())]
+                    names = ["doc_id", "low", "anchor", "copied", "part", "body", "steps"]
+                    kinds_of = [pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.int32(), pa.binary(), pa.binary()]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*out), kinds_of)], names)
 
     bodies = stored(docs.join(wanted, "doc_id").select("doc_id", "text", "cuts").mapInArrow(
-        fetch, "doc_id long, low int, anchor long, copied boolean, body binary, hashes array<long>"), "piece-values")
+        fetch, "doc_id long, low int, anchor long, copied boolean, part int, body binary, steps binary"), "piece-values")
     unit = windows.sequence(np.zeros(1, np.uint8), np.array([0, 1]))[0].dtype
-    total = bodies.agg(F.sum(F.length("body"))).first()[0] or 0
+    total = bodies.filter("steps is null").agg(F.sum(F.length("body"))).first()[0] or 0
     shards = max(1, int(total / unit.itemsize / shard_values))
 
     def look(group: pd.DataFrame) -> pd.DataFrame:
@@ -142,13 +148,20 @@ def repeated_spans(docs: DataFrame, windows: Windows, search: Callable[[list[np.
             out += [(doc, low + a, low + b - 1 + size) for a, b in zip(turn[::2], turn[1::2])]
         return pd.DataFrame(out, columns=["doc_id", "low", "high"])
 
-    near = (bodies.filter("body is not null").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        hashes = [np.frombuffer(b, np.uint64) for b in group.body]
+        _, spot, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        out, place = [], 0
+        for doc, low, skip, steps in zip(group.doc_id, group.low, group.copied, group.steps):
+            steps = np.frombuffer(steps, np.int32)
+            own = steps[times[spot[place:place + len(steps)]] > 1] + low
+            place += len(steps)
+            out += [] if skip else [(doc, *span) for span in merge(own, own + size)]
+        return pd.DataFrame(out, columns=["doc_id", "low", "high"])
+
+    near = (bodies.filter("steps is null").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
             .groupBy("shard").applyInPandas(look, "doc_id long, low int, high int"))
-    single = bodies.filter("hashes is not null").select(
-        "doc_id", "low", "anchor", "copied", F.posexplode("hashes").alias("step", "hash"))
-    common = single.groupBy("anchor", "hash").agg(F.count("*").alias("n")).filter("n > 1")
-    far = single.filter("not copied").join(common, ["anchor", "hash"], "left_semi").select(
-        "doc_id", (F.col("low") + F.col("step")).alias("low"), (F.col("low") + F.col("step") + size).alias("high"))
+    far = bodies.filter("steps is not null").groupBy("anchor", "part").applyInPandas(count, "doc_id long, low int, high int")
     return whole.unionByName(near).unionByName(far)
 
 

@@ -21,7 +21,7 @@ from starloom.llm import arrays, repeats
 
 
 def automaton_matches(pieces: list[np.ndarray], length: int) -> list[np.ndarray]:
-    """For each piece, which of its windows of ``length`` values start at another place too."""
+    """For each piece, which of its windows of ``length`` values start in another piece too."""
     follow: list[dict[int, int]] = [{}]
     link, size, ended = [-1], [0], [-1]
     at = np.cumsum([0, *map(len, pieces)])

@@ -56,7 +56,7 @@ def _suffix_ranks(head: np.ndarray, left: np.ndarray, step: int) -> np.ndarray:
 
 
 def corpus_order_matches(pieces: list[np.ndarray], length: int) -> list[np.ndarray]:
-    """For each piece, which of its windows of ``length`` bytes start at another place too."""
+    """For each piece, which of its windows of ``length`` bytes start in another piece too."""
     sizes = np.array([len(p) for p in pieces])
     at = np.cumsum(np.r_[0, sizes])
     text = np.concatenate(pieces)
