@@ -22,6 +22,8 @@ from starloom.llm.tables import stored
 from starloom.operators.broadcast import small_side
 
 WIDTH = 2.0
+#: Vectors compared in one group, give or take a crowded bucket.
+SHARD = 10_000
 
 
 def same_step(distance: float, width: float = WIDTH) -> float:
@@ -106,27 +108,41 @@ def linked_embeddings(table: DataFrame, cosine: float = 0.9, bucket: int = 4_000
     rows = rows.join(hashed, "one")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
+        """All buckets of a shard: links per vector, each counted in the first table that shows it."""
+        group = group.sort_values(["t", "key", "p", "q"])
+        spot = group[["t", "key", "p", "q"]].to_numpy()
+        edges = np.r_[0, np.flatnonzero((spot[1:] != spot[:-1]).any(1)) + 1, len(group)]
         units, keys = _units(group.raw), np.stack(group["keys"])
-        t, p, q = (int(group[c].iloc[0]) for c in ("t", "p", "q"))
         names, copies, part = group.one.to_numpy(), group.copies.to_numpy(), group.part.to_numpy()
-        left, right = np.flatnonzero(part == p), np.flatnonzero(part == q)
-        count, root = np.zeros(len(group), np.int64), np.arange(len(group))
-        for k in range(0, len(left), 500):
-            own = left[k:k + 500]
-            x, y = np.nonzero(units[own] @ units[right].T >= cosine)
-            x, y = own[x], right[y]
-            x, y = (v[(x < y) if p == q else slice(None)] for v in (x, y))
-            fresh = np.ones(len(x), bool)
-            for earlier in range(t):
-                fresh &= keys[x, earlier] != keys[y, earlier]
-            x, y = x[fresh], y[fresh]
-            np.add.at(count, x, copies[y])
-            np.add.at(count, y, copies[x])
-            root = local_components(len(group), np.r_[np.arange(len(group)), x], np.r_[root, y])
-        found = np.flatnonzero(count)
-        return pd.DataFrame({"one": names[found], "links": count[found], "b": names[root[found]]})
-
-    found = stored(rows.groupBy("size", "t", "key", "p", "q").applyInPandas(compare, "one long, links long, b long"), "vector-links")
+        count, a, b = np.zeros(len(group), np.int64), [], []
+        for first, last in zip(edges[:-1], edges[1:]):
+            t, _, p, q = spot[first]
+            left, right = (first + np.flatnonzero(part[first:last] == k) for k in (p, q))
+            root = np.arange(last - first)
+            for k in range(0, len(left), 500):
+                own = left[k:k + 500]
+                x, y = np.nonzero(units[own] @ units[right].T >= cosine)
+                x, y = own[x], right[y]
+                if p == q:
+                    x, y = x[x < y], y[x < y]
+                if not len(x):
+                    continue
+                fresh = ~(keys[x, :t] == keys[y, :t]).any(1)
+                x, y = x[fresh], y[fresh]
+                np.add.at(count, x, copies[y])
+                np.add.at(count, y, copies[x])
+                root = local_components(len(root), np.r_[np.arange(len(root)), x - first], np.r_[root, y - first])
+            moved = np.flatnonzero(root != np.arange(len(root)))
+            a.append(first + moved)
+            b.append(first + root[moved])
+        linked, (a, b) = np.flatnonzero(count), map(np.concatenate, (a, b))
+        return pd.DataFrame({"one": np.r_[names[linked], names[a]], "links": np.r_[count[linked], np.zeros(len(a), int)],
+                             "b": np.r_[names[linked], names[b]]})
+
+    shard = F.pmod(F.xxhash64("t", "key", "p", "q"), F.lit(max(1, sum(
+        plans[size].tables * count for size, count in sizes.items()) // SHARD)))
+    found = stored(rows.withColumn("shard", shard).groupBy("size", "shard").applyInPandas(
+        compare, "one long, links long, b long"), "vector-links")
     groups = connected_components(found.select(F.col("one").alias("a"), "b"))
     counts = found.groupBy("one").agg(F.sum("links").alias("links"))
     named = (unique.join(counts, "one", "left").join(groups, F.col("one") == F.col("node"), "left")

@@ -113,15 +113,17 @@ def repeated_byte_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     return repeats.repeated_spans(docs, windows, lambda pieces: corpus_order_matches(pieces, length), 1_500_000)
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 400, prefix: str = "") -> DataFrame:
     """``docs`` with ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` added.
 
+    The names of the added columns begin with ``prefix``.
+
     A byte goes if it lies in a string of ``length`` bytes that also starts at another place, in
     the same text or another; every occurrence goes, and strings are judged on the input.
     ``n_spans`` counts the separate stretches removed. ``doc_id`` must be unique. Columns of
     ``docs`` that bear one of the added names are replaced. NULL and empty texts keep b''.
     """
-    added = ("kept", "n_bytes", "n_removed", "n_spans")
+    added = tuple(prefix + name for name in ("kept", "n_bytes", "n_removed", "n_spans"))
     docs = docs.drop(*added)
     spans = repeats.spans_by_text(repeated_byte_spans(docs, length)).select(
         F.col("doc_id").alias("__doc"), F.col("spans").alias("__spans"))
