@@ -110,7 +110,7 @@ def _bytes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def repeated_byte_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """``(doc_id, low, high)``: byte ranges covered by strings of ``length`` bytes that also start elsewhere."""
     windows = repeats.Windows(length, min(32, length), _bytes)
-    return repeats.repeated_spans(docs, windows, lambda pieces: corpus_order_matches(pieces, length), 1_500_000)
+    return repeats.repeated_spans(docs, windows, lambda pieces: corpus_order_matches(pieces, length), 1_000_000)
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 400, prefix: str = "") -> DataFrame:
