@@ -52,8 +52,3 @@ def capitalize(c) -> Column:
 def full_name(first, last, sep: str = " ") -> Column:
     """first, separator, last; NULL when either part is NULL."""
     return F.concat(_col(first), F.lit(sep), _col(last))
-
-
-def to_int_or_null(c) -> Column:
-    """Text holding an integer to int; blank text gives NULL, non-numbers give NULL."""
-    return blank_to_null(c).try_cast("int")

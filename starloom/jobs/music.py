@@ -246,9 +246,12 @@ def warehouse_star_load(spark: SparkSession, d: str, out: str | None = None) ->
     """
     prepare(spark)
     out = out or scratch_path(spark, "warehouse-star")
-    events, _rejects = stage_event_frame(_log(spark, d))
+    events, event_rejects = stage_event_frame(_log(spark, d))
+    staged_songs, song_rejects = stage_song_frame(_songs(spark, d))
+    write_parquet(event_rejects, f"{out}/rejected_events")
+    write_parquet(song_rejects, f"{out}/rejected_songs")
     write_parquet(events, f"{out}/staging_events")
-    write_parquet(stage_song_frame(_songs(spark, d)), f"{out}/staging_songs")
+    write_parquet(staged_songs, f"{out}/staging_songs")
     ev = spark.read.parquet(f"{out}/staging_events")
     so = spark.read.parquet(f"{out}/staging_songs")
     # the music plans work on raw field names; present the staged columns under them
@@ -344,9 +347,9 @@ def row_star_load(spark: SparkSession, d: str, out: str | None = None) -> DataFr
     write_parquet(music.dim_users_current(log), f"{out}/users")
     fact = music.fact_row(log, songs)
     write_parquet(fact, f"{out}/songplays")
-    fact = spark.read.parquet(f"{out}/songplays")
-    write_parquet(music.time_rows(fact, "monday0"), f"{out}/time")
-    return fact
+    played = music.plays(log).select(epoch_millis("ts").alias("start_time"))
+    write_parquet(music.time_rows(played, "monday0"), f"{out}/time")
+    return spark.read.parquet(f"{out}/songplays")
 
 
 def table_quality_report(spark: SparkSession, d: str, fail: bool = False) -> DataFrame:

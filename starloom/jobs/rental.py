@@ -171,7 +171,7 @@ def bucketed_layout_write(spark: SparkSession, d: str, buckets: int = 16) -> Dat
     t = _t(spark, d)
     r = layout.write_bucketed(t.rentals, "rentals", "inventory_id", buckets)
     i = layout.write_bucketed(t.inventory, "inventory", "inventory_id", buckets)
-    return r.join(i, "inventory_id").select("rental_id", "inventory_id", "film_id", "store_id")
+    return r.join(i.hint("merge"), "inventory_id").select("rental_id", "inventory_id", "film_id", "store_id")
 
 
 def sorted_layout_write(spark: SparkSession, d: str, files: int | None = None) -> DataFrame:

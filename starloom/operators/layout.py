@@ -26,6 +26,7 @@ def write_bucketed(
     Two tables bucketed on the join key with the same bucket count join bucket by bucket:
     the plan has no exchange, so no row moves between tasks. The bucket count is the
     number of join tasks; size it so one bucket of the larger table fits a task. Rows are
+    dealt to tasks by bucket before the write, so a bucket is one file. They are
     sorted within each bucket on ``sort_by`` (the key by default). Each run writes a new
     table under a unique name.
     """
@@ -34,7 +35,8 @@ def write_bucketed(
     table = f"{db}.{name}_{uuid.uuid4().hex[:10]}"
     path = scratch_path(spark, f"bucketed-{name}")
     (
-        df.write.mode("errorifexists")
+        df.repartition(buckets, key)
+        .write.mode("errorifexists")
         .format("parquet")
         .bucketBy(buckets, key)
         .sortBy(sort_by or key)

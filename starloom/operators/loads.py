@@ -109,7 +109,13 @@ def fill_defaults(batch: DataFrame, columns: list[tuple[str, str, object]]) -> D
 def upsert_touch(
     target: DataFrame, batch: DataFrame, key: list[str], stamp_col: str, as_of
 ) -> DataFrame:
-    """Batch rows replace stored rows and are stamped ``as_of`` whether or not a value changed."""
+    """Batch rows replace stored rows and are stamped ``as_of`` whether or not a value changed.
+
+    Of several batch rows with one key, the one with the greatest values, compared column by
+    column, counts, so the result does not depend on their order.
+    """
+    rest = [c for c in batch.columns if c not in key]
+    batch = batch.groupBy(*key).agg(F.max(F.struct(*rest)).alias("_row")).select(*key, "_row.*")
     stamped = batch.withColumn(stamp_col, F.lit(as_of).cast(target.schema[stamp_col].dataType))
     kept = target.join(batch.select(*key), key, "left_anti")
     return kept.unionByName(stamped.select(*target.columns))

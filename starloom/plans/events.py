@@ -35,16 +35,6 @@ def has_artist() -> Column:
     return F.col("artist").isNotNull() & (F.col("artist") != F.lit(""))
 
 
-def play_order() -> Column:
-    """Total order of a user's events: time, then session, then position in session."""
-    return F.struct(F.col("ts"), F.col("sessionId"), F.col("itemInSession"))
-
-
-def arrival_order() -> Column:
-    """Order of delivery used when a later row replaces an earlier one."""
-    return F.struct(F.col("ts"), F.col("source_file"))
-
-
 def file_date(c="source_file") -> Column:
     """The YYYY-MM-DD date in a log file's name."""
     col = F.col(c) if isinstance(c, str) else c

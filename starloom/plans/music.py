@@ -105,7 +105,7 @@ def dim_time(log: DataFrame, weekday: str = "sunday0") -> DataFrame:
 
 
 def time_rows(fact: DataFrame, weekday: str) -> DataFrame:
-    """Time rows for each fact row, repeats kept."""
+    """Time rows for each row with a start time, repeats kept."""
     return fact.where(F.col("start_time").isNotNull()).select("start_time", *date_parts("start_time", weekday))
 
 

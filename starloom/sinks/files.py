@@ -1,4 +1,4 @@
-"""File sinks. Every write replaces its target; reruns never append duplicates."""
+"""File sinks. Tables are written to new paths; versioned tables replace or extend what is stored."""
 
 from __future__ import annotations
 
@@ -22,14 +22,18 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
         w.write.mode("errorifexists").parquet(path)
 
 
-def table_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers of a versioned table: its ``version=<n>`` folders, ascending."""
+def table_versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """Version numbers of a versioned table: its ``version=<n>`` folders, ascending.
+
+    A folder without ``_SUCCESS`` was left by a load that failed; ``complete=False`` counts it too.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(root)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
         return []
-    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()
+             and (not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))]
     return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and n.split("=", 1)[1].isdigit())
 
 
@@ -43,7 +47,8 @@ def load_replace(df: DataFrame, root: str, replace: bool = True, partition_by: l
     spark = df.sparkSession
     versions = table_versions(spark, root)
     if replace or not versions:
-        target = f"{root.rstrip('/')}/version={(versions[-1] + 1) if versions else 1}"
+        used = table_versions(spark, root, complete=False)
+        target = f"{root.rstrip('/')}/version={(used[-1] + 1) if used else 1}"
         w = df.write.mode("errorifexists")
     else:
         target = f"{root.rstrip('/')}/version={versions[-1]}"

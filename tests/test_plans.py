@@ -14,8 +14,9 @@ def plan(df) -> str:
 def test_bucketed_join_moves_no_rows(spark, sf001):
     df = rental.bucketed_layout_write(spark, sf001, buckets=4)
     p = plan(df)
-    assert "SortMergeJoin" in p or "BroadcastHashJoin" in p
-    assert "Exchange hashpartitioning" not in p
+    assert "SortMergeJoin" in p
+    assert "Exchange" not in p
+    assert len(spark.read.parquet(df.inputFiles()[0].rsplit("/", 1)[0]).inputFiles()) <= 4
 
 
 def test_partitioned_read_touches_one_month(spark, sf001):
