@@ -23,7 +23,7 @@ from starloom.functions.time import date_parts, epoch_millis
 from starloom.operators import quality
 from starloom.plans import music
 from starloom.session import prepare, scratch_path
-from starloom.sinks.files import read_csv_quoted, read_parquet, write_csv_quoted, write_parquet
+from starloom.sinks.files import current_path, load_replace, read_csv_quoted, read_current, read_parquet, write_csv_quoted
 from starloom.sources.staging import stage_event_frame, stage_song_frame
 from starloom.sources.tables import read_table
 
@@ -197,8 +197,8 @@ def lake_star_load(
     """Build the five-table star from the raw inputs and write it as partitioned Parquet.
 
     songs by ``songs_partition_by`` (year and artist by default), time and songplays by
-    (year, month); users and artists plain. Each run writes a new set of tables, so a rerun
-    never appends. Returns the songplays table as written.
+    (year, month); users and artists plain. A rerun with the same ``out`` replaces every table
+    and never appends. Returns the songplays table as written.
 
     Partitioning songs by artist makes one small file per artist and year; for a large
     catalog pass ``songs_partition_by=("year",)``.
@@ -206,23 +206,26 @@ def lake_star_load(
     prepare(spark)
     out = out or scratch_path(spark, "lake-star")
     log, songs = _log(spark, d), _songs(spark, d)
-    write_parquet(
+    load_replace(
         songs.where(F.col("song_id").isNotNull()).select("song_id", "title", "artist_id", "year", "duration"),
         f"{out}/songs",
-        list(songs_partition_by),
+        partition_by=list(songs_partition_by),
     )
-    write_parquet(music.dim_artists(songs), f"{out}/artists")
-    write_parquet(music.dim_users_distinct(log).where(F.col("user_id").isNotNull()), f"{out}/users")
-    fact = music.fact_lake(log, songs)
-    write_parquet(fact, f"{out}/songplays", ["year", "month"])
+    load_replace(music.dim_artists(songs), f"{out}/artists")
+    load_replace(music.dim_users_distinct(log).where(F.col("user_id").isNotNull()), f"{out}/users")
+    _store_songplays(log, songs, out)
     plays_time = music.plays(log).select(epoch_millis("ts").alias("start_time"))
-    write_parquet(plays_time.select("start_time", *date_parts("start_time", "sunday1")), f"{out}/time", ["year", "month"])
+    load_replace(plays_time.select("start_time", *date_parts("start_time", "sunday1")), f"{out}/time", partition_by=["year", "month"])
     return read_songplays(spark, f"{out}/songplays")
 
 
-def read_songplays(spark: SparkSession, path: str, year: int | None = None, month: int | None = None) -> DataFrame:
-    """Read a year/month partitioned songplays table; partition filters prune folders."""
-    df = read_parquet(spark, path, SONGPLAYS_SCHEMA).select(*SONGPLAYS_SCHEMA.fieldNames())
+def _store_songplays(log: DataFrame, songs: DataFrame, out: str) -> None:
+    load_replace(music.fact_lake(log, songs), f"{out}/songplays", partition_by=["year", "month"])
+
+
+def read_songplays(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    """Read the stored year/month partitioned songplays table; partition filters prune folders."""
+    df = read_parquet(spark, current_path(spark, root), SONGPLAYS_SCHEMA).select(*SONGPLAYS_SCHEMA.fieldNames())
     if year is not None:
         df = df.where(F.col("year") == F.lit(year))
     if month is not None:
@@ -234,7 +237,7 @@ def partitioned_plays_read(spark: SparkSession, d: str, year: int = 2018, month:
     """Write the lake songplays table, then read back one month of it by partition."""
     prepare(spark)
     out = scratch_path(spark, "lake-star")
-    lake_star_load(spark, d, out)
+    _store_songplays(_log(spark, d), _songs(spark, d), out)
     return read_songplays(spark, f"{out}/songplays", year, month)
 
 
@@ -248,12 +251,12 @@ def warehouse_star_load(spark: SparkSession, d: str, out: str | None = None) ->
     out = out or scratch_path(spark, "warehouse-star")
     events, event_rejects = stage_event_frame(_log(spark, d))
     staged_songs, song_rejects = stage_song_frame(_songs(spark, d))
-    write_parquet(event_rejects, f"{out}/rejected_events")
-    write_parquet(song_rejects, f"{out}/rejected_songs")
-    write_parquet(events, f"{out}/staging_events")
-    write_parquet(staged_songs, f"{out}/staging_songs")
-    ev = spark.read.parquet(f"{out}/staging_events")
-    so = spark.read.parquet(f"{out}/staging_songs")
+    load_replace(event_rejects, f"{out}/rejected_events")
+    load_replace(song_rejects, f"{out}/rejected_songs")
+    load_replace(events, f"{out}/staging_events")
+    load_replace(staged_songs, f"{out}/staging_songs")
+    ev = read_current(spark, f"{out}/staging_events")
+    so = read_current(spark, f"{out}/staging_songs")
     # the music plans work on raw field names; present the staged columns under them
     log = ev.select(
         "artist",
@@ -283,39 +286,39 @@ def warehouse_star_load(spark: SparkSession, d: str, out: str | None = None) ->
         F.col("artist_longitude").cast("double").alias("artist_longitude"),
     )
     fact = music.fact_warehouse(log, songs)
-    write_parquet(fact, f"{out}/songplays")
-    write_parquet(music.dim_users_distinct(log).where(F.col("user_id").isNotNull()), f"{out}/users")
-    write_parquet(music.dim_songs(songs), f"{out}/songs")
-    write_parquet(music.dim_artists(songs), f"{out}/artists")
-    write_parquet(music.dim_time(log, "sunday0"), f"{out}/time")
-    return spark.read.parquet(f"{out}/songplays")
+    load_replace(fact, f"{out}/songplays")
+    load_replace(music.dim_users_distinct(log).where(F.col("user_id").isNotNull()), f"{out}/users")
+    load_replace(music.dim_songs(songs), f"{out}/songs")
+    load_replace(music.dim_artists(songs), f"{out}/artists")
+    load_replace(music.dim_time(log, "sunday0"), f"{out}/time")
+    return read_current(spark, f"{out}/songplays")
 
 
 def hourly_star_load(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """The scheduled load: stage, load the fact first, replace the dimensions, check all.
 
-    Every table is overwritten, so a rerun over the same files adds no rows. The run
+    Every table is replaced, so a rerun over the same files adds no rows. The run
     fails (after the report is written) when any table is empty.
     """
     prepare(spark)
     out = out or scratch_path(spark, "hourly-star")
     log, songs = _log(spark, d), _songs(spark, d)
-    write_parquet(log.select(*LOG_COLUMNS), f"{out}/staging_events")
-    write_parquet(songs, f"{out}/staging_songs")
-    log = spark.read.parquet(f"{out}/staging_events")
-    songs = spark.read.parquet(f"{out}/staging_songs")
-    write_parquet(music.fact_hourly(log, songs), f"{out}/songplays")
-    fact = spark.read.parquet(f"{out}/songplays")
-    write_parquet(music.dim_users_distinct(log), f"{out}/users")
-    write_parquet(music.dim_songs(songs), f"{out}/songs")
-    write_parquet(music.dim_artists(songs), f"{out}/artists")
-    write_parquet(music.time_rows(fact, "sunday0"), f"{out}/time")
+    load_replace(log.select(*LOG_COLUMNS), f"{out}/staging_events")
+    load_replace(songs, f"{out}/staging_songs")
+    log = read_current(spark, f"{out}/staging_events")
+    songs = read_current(spark, f"{out}/staging_songs")
+    load_replace(music.fact_hourly(log, songs), f"{out}/songplays")
+    fact = read_current(spark, f"{out}/songplays")
+    load_replace(music.dim_users_distinct(log), f"{out}/users")
+    load_replace(music.dim_songs(songs), f"{out}/songs")
+    load_replace(music.dim_artists(songs), f"{out}/artists")
+    load_replace(music.time_rows(fact, "sunday0"), f"{out}/time")
     tables = ["songplays", "users", "songs", "artists", "time"]
     report = quality.union_reports(
-        [quality.check_not_empty(spark.read.parquet(f"{out}/{t}"), t) for t in tables]
+        [quality.check_not_empty(read_current(spark, f"{out}/{t}"), t) for t in tables]
     )
-    write_parquet(report, f"{out}/quality_report")
-    quality.raise_on_failure(spark.read.parquet(f"{out}/quality_report"))
+    load_replace(report, f"{out}/quality_report")
+    quality.raise_on_failure(read_current(spark, f"{out}/quality_report"))
     return fact
 
 
@@ -342,14 +345,14 @@ def row_star_load(spark: SparkSession, d: str, out: str | None = None) -> DataFr
         ["artist_id"],
         order,
     ).drop("source_file")
-    write_parquet(first_song, f"{out}/songs")
-    write_parquet(first_artist, f"{out}/artists")
-    write_parquet(music.dim_users_current(log), f"{out}/users")
+    load_replace(first_song, f"{out}/songs")
+    load_replace(first_artist, f"{out}/artists")
+    load_replace(music.dim_users_current(log), f"{out}/users")
     fact = music.fact_row(log, songs)
-    write_parquet(fact, f"{out}/songplays")
+    load_replace(fact, f"{out}/songplays")
     played = music.plays(log).select(epoch_millis("ts").alias("start_time"))
-    write_parquet(music.time_rows(played, "monday0"), f"{out}/time")
-    return spark.read.parquet(f"{out}/songplays")
+    load_replace(music.time_rows(played, "monday0"), f"{out}/time")
+    return read_current(spark, f"{out}/songplays")
 
 
 def table_quality_report(spark: SparkSession, d: str, fail: bool = False) -> DataFrame:
@@ -360,8 +363,8 @@ def table_quality_report(spark: SparkSession, d: str, fail: bool = False) -> Dat
     prepare(spark)
     log, songs = _log(spark, d), _songs(spark, d)
     out = scratch_path(spark, "music-quality")
-    write_parquet(music.fact_hourly(log, songs), f"{out}/songplays")
-    fact = spark.read.parquet(f"{out}/songplays")
+    load_replace(music.fact_hourly(log, songs), f"{out}/songplays")
+    fact = read_current(spark, f"{out}/songplays")
     tables = {
         "songplays": (fact, ["playid"]),
         "users": (music.dim_users_distinct(log), ["user_id"]),
@@ -369,15 +372,9 @@ def table_quality_report(spark: SparkSession, d: str, fail: bool = False) -> Dat
         "artists": (music.dim_artists(songs), ["artist_id"]),
         "time": (music.time_rows(fact, "sunday0"), ["start_time"]),
     }
-    parts = []
-    for name, (df, key) in tables.items():
-        parts += [
-            quality.check_not_empty(df, name),
-            quality.check_unique_key(df, name, key),
-            quality.check_not_null_key(df, name, key),
-        ]
-    write_parquet(quality.union_reports(parts), f"{out}/report")
-    report = spark.read.parquet(f"{out}/report")
+    parts = [quality.check_keyed_table(df, name, key) for name, (df, key) in tables.items()]
+    load_replace(quality.union_reports(parts), f"{out}/report")
+    report = read_current(spark, f"{out}/report")
     return quality.raise_on_failure(report) if fail else report
 
 
@@ -411,37 +408,44 @@ def event_csv_extract(spark: SparkSession, d: str, out: str | None = None) -> Da
     return read_csv_quoted(spark, out, EXTRACT_SCHEMA)
 
 
+#: Per query-first table: how it is built, its partition key and its clustering key.
+QUERY_FIRST = {
+    "session_items": (music.session_items, ["session_id"], ["item_in_session"]),
+    "user_sessions": (music.user_sessions, ["user_id", "session_id"], ["item_in_session"]),
+    "song_listeners": (music.song_listeners, ["song_title"], ["user_id"]),
+}
+
+
+def store_query_first(log: DataFrame, name: str, out: str) -> DataFrame:
+    """Replace one query-first table under ``out`` and return it as stored.
+
+    Rows are rebalanced on the partition key (rows of a key stay together unless one key is
+    large enough to be split across tasks) and sorted on partition and clustering keys within
+    files, so a lookup reads few row groups.
+    """
+    build, part, clust = QUERY_FIRST[name]
+    load_replace(build(log).hint("rebalance", *part).sortWithinPartitions(*part, *clust), f"{out}/{name}")
+    return read_current(log.sparkSession, f"{out}/{name}")
+
+
 def query_first_tables_load(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """Write one key-unique table per access path, clustered for its lookup.
 
     session_items by (session_id, item_in_session); user_sessions by (user_id,
-    session_id, item_in_session); song_listeners by (song_title, user_id). Each is
-    rebalanced on its partition key (rows of a key stay together unless one key is large
-    enough to be split across tasks) and sorted on partition and clustering keys within
-    files, so a lookup reads few row groups. Returns the row count of each table.
+    session_id, item_in_session); song_listeners by (song_title, user_id). Returns the row
+    count of each table.
     """
     prepare(spark)
     out = out or scratch_path(spark, "query-first")
     log = _log(spark, d)
-    layouts = {
-        "session_items": (music.session_items(log), ["session_id"], ["item_in_session"]),
-        "user_sessions": (music.user_sessions(log), ["user_id", "session_id"], ["item_in_session"]),
-        "song_listeners": (music.song_listeners(log), ["song_title"], ["user_id"]),
-    }
-    counts = []
-    for name, (df, part, clust) in layouts.items():
-        (
-            df.hint("rebalance", *part)
-            .sortWithinPartitions(*part, *clust)
-            .write.mode("errorifexists")
-            .parquet(f"{out}/{name}")
-        )
-        counts.append(
-            spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+    return quality.union_reports(
+        [
+            store_query_first(log, name, out).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("table_name"), "rows"
             )
-        )
-    return quality.union_reports(counts)
+            for name in QUERY_FIRST
+        ]
+    )
 
 
 STAR_LOADS = {
@@ -465,7 +469,7 @@ def music_star(spark: SparkSession, d: str, preset: str = "hourly", out: str | N
     out = out or scratch_path(spark, f"{preset}-star")
     STAR_LOADS[preset](spark, d, out)
     counts = [
-        spark.read.parquet(f"{out}/{t}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
+        read_current(spark, f"{out}/{t}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
         for t in ("songplays", "users", "songs", "artists", "time")
     ]
     return quality.union_reports(counts)

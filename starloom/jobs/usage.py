@@ -8,7 +8,7 @@ from starloom.functions.text import blanks_to_null
 from starloom.operators import quality
 from starloom.plans import usage
 from starloom.session import prepare, scratch_path
-from starloom.sinks.files import write_parquet
+from starloom.sinks.files import load_replace, read_current
 from starloom.sources.tables import Tables
 
 
@@ -73,29 +73,32 @@ def snowflake(spark: SparkSession, d: str, out: str | None = None) -> dict[str,
     out = out or scratch_path(spark, "usage-snowflake")
     tables = usage.build_snowflake(t.usage_estimates, t.county_dictionary)
     for name, df in tables.items():
-        write_parquet(df, f"{out}/{name}")
-    return {name: spark.read.parquet(f"{out}/{name}") for name in tables}
+        load_replace(df, f"{out}/{name}")
+    return {name: read_current(spark, f"{out}/{name}") for name in tables}
 
 
 def usage_by_state_year(spark, d):
-    """Totals by state, compound and year over the resolved fact (built, not stored)."""
+    """Totals by state, compound and year over the usage rows that resolve."""
     t = _t(spark, d)
-    s = usage.build_snowflake(t.usage_estimates, t.county_dictionary)
-    return usage.usage_by_state_year(s["usage"], s["compounds"], s["counties"], s["states"])
+    return usage.usage_by_state_year(usage.stage_usage(t.usage_estimates)[0], t.county_dictionary)
 
 
 def usage_compound_trend(spark, d):
-    """National totals per compound and year with the yearly change (built, not stored)."""
+    """National totals per compound and year with the yearly change."""
     t = _t(spark, d)
-    s = usage.build_snowflake(t.usage_estimates, t.county_dictionary)
-    return usage.usage_compound_trend(s["usage"], s["compounds"])
+    return usage.usage_compound_trend(usage.stage_usage(t.usage_estimates)[0], t.county_dictionary)
 
 
 def usage_county_coverage(spark, d):
     """Share of each state's dictionary counties that report any use, per year."""
     t = _t(spark, d)
-    s = usage.build_snowflake(t.usage_estimates, t.county_dictionary)
-    return usage.usage_county_coverage(s["usage"], s["counties"], s["states"])
+    return usage.usage_county_coverage(usage.stage_usage(t.usage_estimates)[0], t.county_dictionary)
+
+
+def usage_top_counties(spark, d):
+    """The ten counties with the highest estimated use of each compound and year."""
+    t = _t(spark, d)
+    return usage.usage_top_counties(usage.stage_usage(t.usage_estimates)[0], t.county_dictionary, 10)
 
 
 def check_snowflake(tables: dict[str, DataFrame]) -> DataFrame:

@@ -11,6 +11,8 @@ all of its rows in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,21 +76,27 @@ def upsert_columns(
 
 
 def insert_missing(
-    target: DataFrame, batch: DataFrame, key: str, id_col: str, stored_max: int | None = None
+    target: DataFrame, batch: DataFrame, key: str | list[str], id_col: str, stored_max: int | None = None
 ) -> DataFrame:
     """Add unseen natural keys with fresh dense ids after the stored maximum.
 
-    Stored rows and their ids are kept. A NULL key never matches a stored one, so every
-    NULL-keyed batch row is added with its own id.
+    Stored rows and their ids are kept. Of several batch rows with one key, the one with the
+    smallest other values counts. A key with a NULL never matches a stored one, so every such
+    batch row is added with its own id.
     """
+    key = [key] if isinstance(key, str) else key
     if stored_max is None:
         stored_max = target.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
-    names = batch.select(key)
-    seen = target.select(key).where(F.col(key).isNotNull())
-    fresh = names.where(F.col(key).isNotNull()).distinct().join(seen, key, "left_anti")
-    nulls = names.where(F.col(key).isNull())
-    new = fresh.unionByName(nulls)
-    new = continue_sequence(new, id_col, stored_max, order_by=[F.col(key).asc_nulls_last()])
+    others = [c for c in target.columns if c != id_col and c not in key]
+    rows = batch.select(*key, *others)
+    known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+    fresh = rows.where(known).join(target.select(*key), key, "left_anti")
+    if others:
+        fresh = fresh.groupBy(*key).agg(F.min(F.struct(*others)).alias("_row")).select(*key, "_row.*")
+    else:
+        fresh = fresh.distinct()
+    new = fresh.unionByName(rows.where(~known))
+    new = continue_sequence(new, id_col, stored_max, order_by=[F.col(k).asc_nulls_last() for k in key])
     return target.unionByName(new.select(*target.columns))
 
 

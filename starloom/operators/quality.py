@@ -61,10 +61,16 @@ def check_not_null(df: DataFrame, table_name: str, columns: list[str] | None = N
     return _counts_to_rows(agg, table_name, columns)
 
 
-def check_not_null_key(df: DataFrame, table_name: str, key: list[str]) -> DataFrame:
-    """Rows with a NULL in any key column."""
-    cond = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-    return _counts_to_rows(df.agg(F.count_if(cond).alias("not_null_key")), table_name, ["not_null_key"])
+def check_keyed_table(df: DataFrame, table_name: str, key: list[str]) -> DataFrame:
+    """Not empty, unique key and no NULL key, answered by one count of rows per key value."""
+    missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    agg = counts.agg(
+        F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).cast("bigint").alias("not_empty"),
+        F.count_if(F.col("_n") > 1).alias("unique_key"),
+        F.coalesce(F.sum(F.when(missing, F.col("_n"))), F.lit(0)).alias("not_null_key"),
+    )
+    return _counts_to_rows(agg, table_name, ["not_empty", "unique_key", "not_null_key"])
 
 
 def check_foreign_key(
@@ -87,13 +93,15 @@ def check_domain(df: DataFrame, table_name: str, rules: dict[str, Column]) -> Da
 
 def check_types(df: DataFrame, table_prefix: str, columns: dict[str, str], check_name: str = "type_decimal") -> DataFrame:
     """Rows whose non-blank text does not convert to the declared type after trimming spaces."""
-    reports = []
-    for c, t in columns.items():
-        v = F.col(c)
-        bad = blank_to_null(v).isNotNull() & F.trim(v).try_cast(t).isNull()
-        agg = df.agg(F.count_if(bad).alias(check_name))
-        reports.append(_counts_to_rows(agg, f"{table_prefix}.{c}", [check_name]))
-    return union_reports(reports)
+    def bad(c: str, t: str) -> Column:
+        return blank_to_null(F.col(c)).isNotNull() & F.trim(c).try_cast(t).isNull()
+
+    agg = df.agg(*[F.count_if(bad(c, t)).alias(c) for c, t in columns.items()])
+    rows = _counts_to_rows(agg, table_prefix, list(columns))
+    return rows.select(
+        F.concat_ws(".", "table_name", "check_name").alias("table_name"),
+        F.lit(check_name).alias("check_name"), "violations", "passed",
+    )
 
 
 def raise_on_failure(report: DataFrame) -> DataFrame:

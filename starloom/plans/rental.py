@@ -16,10 +16,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.aggregates import group_concat
+from starloom.functions.aggregates import group_concat, percent_change
 from starloom.operators.broadcast import small_side
 from starloom.functions.text import capitalize, full_name
 from starloom.functions.time import month_start, months_back_start, whole_days_between
@@ -182,15 +182,13 @@ def monthly_store_revenue(payments: DataFrame, rentals: DataFrame, inventory: Da
         .groupBy("store_id", month_start("payment_date").alias("month"))
         .agg(F.sum("amount").cast("decimal(25,2)").alias("revenue"), F.count(F.lit(1)).alias("payments"))
     )
-    prev = monthly.select(
-        "store_id", F.add_months("month", 1).alias("month"), F.col("revenue").alias("_prev")
+    # one row per month, so a store's window stays small
+    by_month = Window.partitionBy("store_id").orderBy("month")
+    follows = F.col("store_id").isNotNull() & (F.add_months(F.lag("month").over(by_month), 1) == F.col("month"))
+    before = F.when(follows, F.lag("revenue").over(by_month))
+    return monthly.withColumn("_prev", before).select(
+        "store_id", "month", "revenue", "payments", percent_change("revenue", "_prev").alias("pct_change")
     )
-    j = monthly.join(prev, ["store_id", "month"], "left")
-    pct = F.when(
-        F.col("_prev").isNotNull() & (F.col("_prev") != 0),
-        F.lit(100.0) * (F.col("revenue") - F.col("_prev")).cast("double") / F.col("_prev").cast("double"),
-    )
-    return j.select("store_id", "month", "revenue", "payments", pct.alias("pct_change"))
 
 
 def overdue_rentals(

@@ -1,4 +1,4 @@
-"""File sinks. Tables are written to new paths; versioned tables replace or extend what is stored."""
+"""File sinks. A stored table keeps its versions side by side: loads replace or extend the current one."""
 
 from __future__ import annotations
 
@@ -6,22 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a Parquet table to a new path; with ``partition_by``, one folder per value.
-
-    Rows are first rebalanced on the partition columns so each task writes few folders
-    and files come out at a sensible size instead of one tiny file per task and folder.
-    The write fails if ``path`` exists: a job replaces a table by writing a new one (a
-    fresh scratch path, or a new version under :func:`load_replace`), never by deleting.
-    """
-    w = df
-    if partition_by:
-        w = df.hint("rebalance", *partition_by)
-        w.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
-    else:
-        w.write.mode("errorifexists").parquet(path)
-
-
 def table_versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
     """Version numbers of a versioned table: its ``version=<n>`` folders, ascending.
 
@@ -38,33 +22,42 @@ def table_versions(spark: SparkSession, root: str, complete: bool = True) -> lis
 
 
 def load_replace(df: DataFrame, root: str, replace: bool = True, partition_by: list[str] | None = None) -> str:
-    """Load a versioned table at ``root``: replace its rows, or append to them.
+    """Load a stored table at ``root``: replace its rows, or append to them.
 
     Replacing writes the rows as a new version folder; appending adds them to the
     current version. Earlier versions are left in place (nothing is deleted), and
-    :func:`read_current` reads the latest one. Returns the folder written.
+    :func:`read_current` reads the latest complete one. Returns the folder written.
+
+    With ``partition_by`` there is one folder per value, and rows are first rebalanced on those
+    columns, so files come out at a sensible size instead of one tiny file per task and folder.
     """
     spark = df.sparkSession
     versions = table_versions(spark, root)
     if replace or not versions:
         used = table_versions(spark, root, complete=False)
         target = f"{root.rstrip('/')}/version={(used[-1] + 1) if used else 1}"
-        w = df.write.mode("errorifexists")
+        mode = "errorifexists"
     else:
         target = f"{root.rstrip('/')}/version={versions[-1]}"
-        w = df.write.mode("append")
+        mode = "append"
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(target)
+        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(target)
+    else:
+        df.write.mode(mode).parquet(target)
     return target
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The latest version of a table written by :func:`load_replace`."""
+def current_path(spark: SparkSession, root: str) -> str:
+    """The folder of the latest complete version of a table written by :func:`load_replace`."""
     versions = table_versions(spark, root)
     if not versions:
         raise FileNotFoundError(f"no version of a table under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/version={versions[-1]}")
+    return f"{root.rstrip('/')}/version={versions[-1]}"
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The latest complete version of a table written by :func:`load_replace`."""
+    return spark.read.parquet(current_path(spark, root))
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None, columns: list[str] | None = None) -> DataFrame:

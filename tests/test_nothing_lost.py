@@ -52,7 +52,7 @@ def test_half_written_version_is_not_read(spark, tmp_path):
 def test_row_load_keeps_the_time_of_unmatched_plays(spark, sf001, tmp_path):
     fact = music.row_star_load(spark, sf001, str(tmp_path / "star"))
     plays = read_table(spark, sf001, "listen_log").filter("page = 'NextSong'").count()
-    assert spark.read.parquet(str(tmp_path / "star" / "time")).count() == plays > fact.count()
+    assert read_current(spark, str(tmp_path / "star" / "time")).count() == plays > fact.count()
 
 
 def test_new_county_is_added_without_renumbering(spark, tmp_path):

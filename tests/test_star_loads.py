@@ -2,32 +2,53 @@
 
 from pathlib import Path
 
+import pytest
+
 from starloom.jobs import music
+from starloom.sinks.files import current_path, read_current
+
+
+def _folders(spark, root: Path, table: str) -> set[str]:
+    return {p.name.split("=")[0] for p in Path(current_path(spark, str(root / table))).iterdir() if p.is_dir()}
 
 
-def _folders(root: Path, table: str) -> set[str]:
-    return {p.name.split("=")[0] for p in (root / table).iterdir() if p.is_dir()}
+def _rows(df) -> list[tuple]:
+    return sorted(map(str, df.collect()))
 
 
 def test_lake_load_writes_five_partitioned_tables(spark, sf001, tmp_path):
     out = tmp_path / "lake"
     fact = music.lake_star_load(spark, sf001, str(out))
-    assert _folders(out, "songs") == {"year"}
-    assert {p.name.split("=")[0] for p in next((out / "songs").glob("year=*")).iterdir() if p.is_dir()} == {"artist_id"}
-    assert _folders(out, "songplays") == {"year"} and _folders(out, "time") == {"year"}
-    assert (out / "users" / "_SUCCESS").exists() and (out / "artists" / "_SUCCESS").exists()
-    assert fact.count() == spark.read.parquet(str(out / "songplays")).count()
-    assert fact.select("songplay_id").distinct().count() == fact.count()
+    assert _folders(spark, out, "songs") == {"year"}
+    year = next(Path(current_path(spark, str(out / "songs"))).glob("year=*"))
+    assert {p.name.split("=")[0] for p in year.iterdir() if p.is_dir()} == {"artist_id"}
+    assert _folders(spark, out, "songplays") == {"year"} and _folders(spark, out, "time") == {"year"}
+    assert _folders(spark, out, "users") == _folders(spark, out, "artists") == set()
+    assert fact.select("songplay_id").distinct().count() == fact.count() > 0
 
 
 def test_hourly_load_writes_fact_dimensions_and_report(spark, sf001, tmp_path):
-    out = tmp_path / "hourly"
-    fact = music.hourly_star_load(spark, sf001, str(out))
-    for t in ("staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time", "quality_report"):
-        assert (out / t / "_SUCCESS").exists(), t
-    assert spark.read.parquet(str(out / "quality_report")).where("NOT passed").count() == 0
-    again = music.hourly_star_load(spark, sf001, str(tmp_path / "rerun"))
-    assert again.count() == fact.count()
+    out = str(tmp_path / "hourly")
+    music.hourly_star_load(spark, sf001, out)
+    for t in ("staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"):
+        assert read_current(spark, f"{out}/{t}").count() > 0, t
+    assert read_current(spark, f"{out}/quality_report").where("NOT passed").count() == 0
+
+
+@pytest.mark.parametrize("preset", sorted(music.STAR_LOADS))
+def test_a_rerun_replaces_the_tables_in_place(spark, sf001, tmp_path, preset):
+    tables = ("songplays", "users", "songs", "artists", "time")
+    state = lambda: {t: _rows(read_current(spark, f"{tmp_path}/{t}").drop("songplay_id")) for t in tables}
+    music.STAR_LOADS[preset](spark, sf001, str(tmp_path))
+    first = state()
+    music.STAR_LOADS[preset](spark, sf001, str(tmp_path))
+    assert state() == first
+
+
+def test_one_month_read_back_by_partition(spark, sf001, tmp_path):
+    whole = music.lake_star_load(spark, sf001, str(tmp_path), ("year",)).where("year = 2018 AND month = 11")
+    month = music.partitioned_plays_read(spark, sf001, 2018, 11)
+    assert _rows(month.drop("songplay_id")) == _rows(whole.drop("songplay_id")) != []
 
 
 def test_warehouse_load_numbers_facts_densely_from_zero(spark, sf001, tmp_path):
