@@ -1,10 +1,11 @@
-"""Star-schema benchmark: load the lineorder fact and its dimensions, run the four queries.
+"""Star-schema benchmark: load the lineorder fact and its dimensions, run its queries.
 
 The fact is stored bucketed on ``lo_partkey`` (rows of one part land in one bucket of
 both the fact and the part table, so their join needs no exchange) and sorted by
 ``lo_orderdate`` within buckets. Dimension tables are joined after their filters; a
 filtered dimension is small, and adaptive execution broadcasts it once measured. The
-date dimension has one row per calendar day, a size bounded by the calendar, so it is
+date dimension has one row per calendar day and is stored as its own table, so its size
+estimate is that of the calendar, however large the orders it came from; it is
 broadcast after a size check.
 """
 
@@ -12,67 +13,37 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from starloom.operators.broadcast import small_side
 from starloom.operators.layout import write_bucketed
+from starloom.session import scratch_path
+from starloom.sinks.files import load_replace, read_current
 from starloom.sources.files import load_delimited_gzip
 
-LINEORDER_SCHEMA = StructType(
-    [
-        StructField("lo_orderkey", LongType()),
-        StructField("lo_linenumber", IntegerType()),
-        StructField("lo_custkey", LongType()),
-        StructField("lo_partkey", LongType()),
-        StructField("lo_suppkey", LongType()),
-        StructField("lo_orderdate", IntegerType()),
-        StructField("lo_quantity", DoubleType()),
-        StructField("lo_extendedprice", LongType()),
-        StructField("lo_discount", IntegerType()),
-        StructField("lo_revenue", LongType()),
-    ]
-)
-
-PART_SCHEMA = StructType(
-    [
-        StructField("p_partkey", LongType()),
-        StructField("p_name", StringType()),
-        StructField("p_category", StringType()),
-        StructField("p_brand1", StringType()),
-    ]
-)
-
-SUPPLIER_SCHEMA = StructType(
-    [
-        StructField("s_suppkey", LongType()),
-        StructField("s_city", StringType()),
-        StructField("s_nation", StringType()),
-        StructField("s_region", StringType()),
-    ]
-)
-
-CUSTOMER_SCHEMA = StructType(
-    [
-        StructField("c_custkey", LongType()),
-        StructField("c_city", StringType()),
-        StructField("c_nation", StringType()),
-        StructField("c_region", StringType()),
-    ]
-)
-
-DWDATE_SCHEMA = StructType(
-    [
-        StructField("d_datekey", IntegerType()),
-        StructField("d_date", StringType()),
-        StructField("d_year", IntegerType()),
-        StructField("d_yearmonthnum", IntegerType()),
-        StructField("d_yearmonth", StringType()),
-        StructField("d_monthnuminyear", IntegerType()),
-        StructField("d_daynuminmonth", IntegerType()),
-    ]
-)
+#: The benchmark's files hold these columns, in this order, without a header.
+TABLE_SCHEMAS = {
+    "lineorder": """
+        lo_orderkey bigint, lo_linenumber int, lo_custkey bigint, lo_partkey bigint, lo_suppkey bigint,
+        lo_orderdate int, lo_orderpriority string, lo_shippriority string, lo_quantity double,
+        lo_extendedprice bigint, lo_ordertotalprice bigint, lo_discount int, lo_revenue bigint,
+        lo_supplycost bigint, lo_tax int, lo_commitdate int, lo_shipmode string""",
+    "part": """
+        p_partkey bigint, p_name string, p_mfgr string, p_category string, p_brand1 string, p_color string,
+        p_type string, p_size int, p_container string""",
+    "supplier": """
+        s_suppkey bigint, s_name string, s_address string, s_city string, s_nation string, s_region string,
+        s_phone string""",
+    "customer": """
+        c_custkey bigint, c_name string, c_address string, c_city string, c_nation string, c_region string,
+        c_phone string, c_mktsegment string""",
+    "dwdate": """
+        d_datekey int, d_date string, d_dayofweek string, d_month string, d_year int, d_yearmonthnum int,
+        d_yearmonth string, d_daynuminweek int, d_daynuminmonth int, d_daynuminyear int, d_monthnuminyear int,
+        d_weeknuminyear int, d_sellingseason string, d_lastdayinweekfl string, d_lastdayinmonthfl string,
+        d_holidayfl string, d_weekdayfl string""",
+}
 
 
 def date_dimension(dates: DataFrame, col: str = "date") -> DataFrame:
@@ -89,6 +60,12 @@ def date_dimension(dates: DataFrame, col: str = "date") -> DataFrame:
     )
 
 
+def store_calendar(dates: DataFrame, root: str, col: str = "date") -> DataFrame:
+    """Store the date dimension of ``dates`` as its own table and return it as stored."""
+    load_replace(date_dimension(dates, col), root)
+    return read_current(dates.sparkSession, root)
+
+
 def _dates(dwdate: DataFrame) -> DataFrame:
     return small_side(dwdate)
 
@@ -145,13 +122,14 @@ def city_drilldown(
     )
 
 
-def daily_revenue(lineorder: DataFrame, part: DataFrame) -> DataFrame:
+def daily_revenue(lineorder: DataFrame, part: DataFrame, colocated: bool = False) -> DataFrame:
     """Discount revenue per order date over fact rows that have a part, in date order.
 
-    With both tables bucketed on the part key the join runs bucket by bucket.
+    With both tables ``colocated`` (bucketed on the part key) the join runs bucket by bucket.
     """
+    keys = part.select("p_partkey")
     j = lineorder.select("lo_partkey", "lo_orderdate", "lo_extendedprice", "lo_discount").join(
-        part.select("p_partkey"), F.col("lo_partkey") == F.col("p_partkey")
+        keys.hint("merge") if colocated else keys, F.col("lo_partkey") == F.col("p_partkey")
     )
     return (
         j.groupBy("lo_orderdate")
@@ -160,41 +138,87 @@ def daily_revenue(lineorder: DataFrame, part: DataFrame) -> DataFrame:
     )
 
 
+def profit_by_nation(
+    lineorder: DataFrame, dwdate: DataFrame, part: DataFrame, customer: DataFrame, supplier: DataFrame, region: str
+) -> DataFrame:
+    """Profit in cents per order year and customer nation, for trade within one region."""
+    lo = lineorder.where(F.col("lo_revenue").isNotNull() & F.col("lo_supplycost").isNotNull()).select(
+        "lo_custkey", "lo_partkey", "lo_suppkey", "lo_orderdate", "lo_revenue", "lo_supplycost"
+    )
+    c = customer.where(F.col("c_region") == region).select("c_custkey", "c_nation")
+    s = supplier.where(F.col("s_region") == region).select("s_suppkey")
+    d = _dates(dwdate.select("d_datekey", "d_year"))
+    j = (
+        lo.join(d, lo["lo_orderdate"] == d["d_datekey"])
+        .join(s, lo["lo_suppkey"] == s["s_suppkey"])
+        .join(c, lo["lo_custkey"] == c["c_custkey"])
+        .join(part.select("p_partkey"), lo["lo_partkey"] == F.col("p_partkey"))
+    )
+    profit = F.sum(F.col("lo_revenue") - F.col("lo_supplycost")).cast("bigint")
+    return j.groupBy("d_year", "c_nation").agg(profit.alias("profit"))
+
+
 def store_colocated(lineorder: DataFrame, part: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
     """Store the fact and the part table bucketed on part key, the fact sorted by date per bucket."""
     fact = write_bucketed(lineorder, "lineorder", "lo_partkey", buckets, sort_by="lo_orderdate")
     return fact, write_bucketed(part, "part", "p_partkey", buckets)
 
 
-TABLE_SCHEMAS = {
-    "lineorder": LINEORDER_SCHEMA,
-    "part": PART_SCHEMA,
-    "supplier": SUPPLIER_SCHEMA,
-    "customer": CUSTOMER_SCHEMA,
-    "dwdate": DWDATE_SCHEMA,
-}
-
-
-def load_tables(spark, raw_root: str, out: str, buckets: int) -> dict[str, DataFrame]:
+def load_tables(spark: SparkSession, raw_root: str, out: str, buckets: int) -> dict[str, DataFrame]:
     """Bulk-load the five tables from '|'-delimited gzip files under ``raw_root/<table>``.
 
-    The fact is stored twice, plain and co-located (bucketed on part key, sorted by date
-    per bucket); the load time of each layout is written to ``out/load_times``. Returns the
-    loaded dimensions and both fact layouts (``lineorder_plain``, ``lineorder``).
+    Fact and parts are stored twice, plain and co-located (bucketed on part key, the fact sorted by
+    date per bucket); the load time of each layout is written to ``out/load_times``. The other
+    dimensions are stored once, small enough for every task to get a copy. Returns the stored
+    tables, the plain layout as ``lineorder_plain`` and ``part_plain``.
     """
-    loaded = {name: load_delimited_gzip(spark, f"{raw_root}/{name}", schema, "|") for name, schema in TABLE_SCHEMAS.items()}
+    raw = {name: load_delimited_gzip(spark, f"{raw_root}/{name}", schema, "|") for name, schema in TABLE_SCHEMAS.items()}
+
+    def store(name: str) -> DataFrame:
+        load_replace(raw[name], f"{out}/{name}")
+        return read_current(spark, f"{out}/{name}")
+
+    tables = {name: store(name) for name in ("supplier", "customer", "dwdate")}
     timings = {}
-    _, timings["plain"] = timed(lambda: loaded["lineorder"].write.mode("errorifexists").parquet(f"{out}/plain/lineorder"))
-    (fact, part), timings["colocated"] = timed(store_colocated, loaded["lineorder"], loaded["part"], buckets)
-    spark.createDataFrame(list(timings.items()), "layout string, seconds double").write.mode("errorifexists").json(
-        f"{out}/load_times"
+    (tables["lineorder_plain"], tables["part_plain"]), timings["plain"] = timed(lambda: (store("lineorder"), store("part")))
+    (tables["lineorder"], tables["part"]), timings["colocated"] = timed(
+        store_colocated, raw["lineorder"], raw["part"], buckets
     )
-    tables = dict(loaded)
-    tables["lineorder_plain"] = spark.read.parquet(f"{out}/plain/lineorder")
-    tables["lineorder"], tables["part"] = fact, part
+    load_replace(spark.createDataFrame(list(timings.items()), "layout string, seconds double"), f"{out}/load_times")
     return tables
 
 
+def compare_layouts(tables: dict[str, DataFrame], category: str, region: str, cities: list[str], yearmonth: str) -> DataFrame:
+    """Time four queries over the plain and the co-located layout of :func:`load_tables`.
+
+    Every result is written in full, and both layouts must give the same rows. Returns seconds per
+    layout, the gain in percent, and the number of rows and total revenue of each result.
+    """
+    spark = tables["lineorder"].sparkSession
+    dwdate, supplier, customer = tables["dwdate"], tables["supplier"], tables["customer"]
+    queries = {
+        "oneDim": lambda lo, part, colocated: discount_revenue(lo, dwdate),
+        "twoDim": lambda lo, part, colocated: brand_revenue(lo, dwdate, part, supplier, category, region),
+        "drill": lambda lo, part, colocated: city_drilldown(lo, dwdate, customer, supplier, cities, yearmonth),
+        "oneDimSameDist": daily_revenue,
+    }
+    out = scratch_path(spark, "layout-results")
+    rows = []
+    for name, query in queries.items():
+        plain = lambda: load_replace(query(tables["lineorder_plain"], tables["part_plain"], False), f"{out}/{name}/plain")
+        colocated = lambda: load_replace(query(tables["lineorder"], tables["part"], True), f"{out}/{name}/colocated")
+        (_, plain_seconds), (_, colocated_seconds) = timed(plain), timed(colocated)
+        a, b = read_current(spark, f"{out}/{name}/plain"), read_current(spark, f"{out}/{name}/colocated")
+        if not (a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()):
+            raise ValueError(f"the two layouts give different results for {name}")
+        count, revenue = a.agg(F.count(F.lit(1)), F.sum("revenue")).first()
+        gain = 100 * (plain_seconds - colocated_seconds) / plain_seconds
+        rows.append((name, plain_seconds, colocated_seconds, gain, count, revenue))
+    return spark.createDataFrame(
+        rows, "query string, plain_seconds double, colocated_seconds double, gain_pct double, result_rows bigint, revenue bigint"
+    )
+
+
 def timed(fn, *args, **kwargs):
     """Run ``fn`` and return (result, seconds)."""
     t = time.perf_counter()

@@ -73,8 +73,19 @@ def test_colocated_fact_joins_parts_without_exchange(spark):
     part = spark.range(0, 50).select(F.col("id").alias("p_partkey"), F.lit("n").alias("p_name"),
                                      F.lit("PROMO").alias("p_category"), F.lit("B").alias("p_brand1"))
     fact, p = ssb.store_colocated(lo, part, 4)
-    plan_text = plan(ssb.daily_revenue(fact, p))
+    plan_text = plan(ssb.daily_revenue(fact, p, colocated=True))
+    assert "SortMergeJoin" in plan_text and "BroadcastExchange" not in plan_text
     assert "Exchange hashpartitioning(lo_partkey" not in plan_text
     assert "Exchange hashpartitioning(p_partkey" not in plan_text
     dates = ssb.date_dimension(spark.createDataFrame([("1997-01-05",)], "date string"))
     assert "BroadcastHashJoin" in plan(ssb.discount_revenue(fact, dates))
+
+
+def test_stored_calendar_stays_small_however_many_orders(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from starloom.operators.broadcast import estimated_bytes
+    from starloom.plans import ssb
+
+    orders = spark.range(300_000).select(F.date_add(F.lit("1997-01-01").cast("date"), (F.col("id") % 365).cast("int")).alias("date"))
+    assert estimated_bytes(ssb.store_calendar(orders, str(tmp_path))) < 100_000 < estimated_bytes(orders)
