@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 
 from starloom.functions.time import date_parts, epoch_millis
 from starloom.operators import quality
+from starloom.operators.relational import sql_over
 from starloom.plans import music
 from starloom.session import prepare, scratch_path
 from starloom.sinks.files import current_path, load_replace, read_csv_quoted, read_current, read_parquet, write_csv_quoted
@@ -100,6 +101,41 @@ def artist_reach(spark, d):
     return music.artist_reach(hourly_fact(spark, d))
 
 
+def listener_retention(spark, d):
+    """How many listeners of each starting week still play in the weeks that follow."""
+    prepare(spark)
+    return music.listener_retention(_log(spark, d))
+
+
+def unmatched_play_candidates(spark, d):
+    """The nearest catalog song for each play that the exact match leaves without one."""
+    prepare(spark)
+    return music.unmatched_play_candidates(_log(spark, d), _songs(spark, d))
+
+
+#: The key that orders each star table.
+STAR_KEYS = {"songplays": "playid", "users": "user_id", "songs": "song_id", "artists": "artist_id", "time": "start_time"}
+
+
+def star_preview(spark: SparkSession, d: str, rows: int = 5) -> DataFrame:
+    """The first rows of each star table by its key, as text, from SQL over the tables by name."""
+    prepare(spark)
+    log, songs = _log(spark, d), _songs(spark, d)
+    tables = {
+        "songplays": music.fact_hourly(log, songs),
+        "users": music.dim_users_current(log),
+        "songs": music.dim_songs(songs),
+        "artists": music.dim_artists(songs),
+        "time": music.dim_time(log, weekday="sunday0"),
+    }
+    statement = """
+        SELECT '{table}' AS table_name, CAST(row_number() OVER (ORDER BY {key} NULLS LAST) AS INT) AS position,
+               CAST({key} AS STRING) AS row_key, to_json(struct(*), map('ignoreNullFields', 'false')) AS row_json
+        FROM (SELECT * FROM {table} ORDER BY {key} NULLS LAST LIMIT :rows)"""
+    parts = [sql_over(spark, statement.format(table=t, key=k), tables, {"rows": rows}) for t, k in STAR_KEYS.items()]
+    return quality.union_reports(parts)
+
+
 def play_hash_key_repeats(spark, d):
     """Content-hash play ids shared by several plays, which a key check must catch."""
     prepare(spark)

@@ -182,10 +182,16 @@ def sorted_layout_write(spark: SparkSession, d: str, files: int | None = None) -
     return spark.read.parquet(path)
 
 
-def tables_reset(spark: SparkSession, d: str, afresh: bool = True) -> DataFrame:
-    """Create the rental namespace and its declared tables, then load them from the raw tables."""
+def month_end_rentals_out(spark, d):
+    """Copies out on rental and overdue at the end of each month, per store."""
     t = _t(spark, d)
-    return layout.reset_namespace(spark, "rental", RENTAL_TABLES, t, afresh=afresh)
+    return rental.month_end_rentals_out(t.rentals, t.inventory, t.films)
+
+
+def tables_reset(spark: SparkSession, d: str, afresh: bool = True, db: str = "starloom_rental") -> DataFrame:
+    """Create the rental tables in database ``db`` from the raw tables, all afresh or only those absent."""
+    t = _t(spark, d)
+    return layout.reset_namespace(spark, db, RENTAL_TABLES, t, afresh=afresh)
 
 
 RENTAL_TABLES = ["films", "actors", "film_actors", "stores", "inventory", "patrons", "rentals", "payments"]

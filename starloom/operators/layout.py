@@ -4,6 +4,7 @@ and namespaces of declared tables."""
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,26 +60,23 @@ def write_range_sorted(df: DataFrame, path: str, key: str, files: int | None = N
 
 
 def reset_namespace(spark: SparkSession, db: str, tables: list[str], source, afresh: bool = True) -> DataFrame:
-    """Create namespace ``db`` and its declared tables, dropping them first when ``afresh``.
+    """Create database ``db`` and its tables, each loaded from ``source`` (attribute per table).
 
-    Tables are created from the declared schemas of ``source`` (attribute per table) only
-    where absent, then loaded from it. Returns each table's name and row count.
+    Tables already there stay as they are, or with ``afresh`` are created anew. Their files lie
+    outside the catalog, so dropping a table removes its entry and never its data; a table whose
+    data the catalog owns is not touched and raises an error. Returns each table's name and row count.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{scratch_path(spark, db)}'")
+    _ensure_db(spark, db)
     counts = []
     for name in tables:
-        df = getattr(source, name)
         table = f"{db}.{name}"
-        if afresh:
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet")
-        if afresh:
-            df.write.insertInto(table, overwrite=True)
+        if afresh and spark.catalog.tableExists(table):
+            if spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} holds its own data and is not replaced")
+            spark.sql(f"DROP TABLE {table}")
+        if not spark.catalog.tableExists(table):
+            getattr(source, name).write.option("path", scratch_path(spark, f"{db}-{name}")).saveAsTable(table)
         counts.append(
             spark.table(table).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts)

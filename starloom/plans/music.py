@@ -596,3 +596,39 @@ def artist_reach(fact: DataFrame) -> DataFrame:
             (F.count_if(F.col("level") == "paid") / F.count(F.lit(1))).alias("paid_share"),
         )
     )
+
+
+def listener_retention(log: DataFrame) -> DataFrame:
+    """Per week in which listeners first played: how many of them play in each later week."""
+    week = F.to_date(F.date_trunc("week", epoch_millis("ts")))
+    active = plays(log).where(has_user()).select(user_id_int().alias("user_id"), week.alias("week")).distinct()
+    # one row per user and week, so both windows stay small
+    first = F.min("week").over(Window.partitionBy("user_id"))
+    counts = (
+        active.withColumn("cohort_week", first)
+        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_after"))
+        .agg(F.count(F.lit(1)).alias("listeners"))
+    )
+    return counts.withColumn("cohort_size", F.max("listeners").over(Window.partitionBy("cohort_week")))
+
+
+def unmatched_play_candidates(log: DataFrame, songs: DataFrame) -> DataFrame:
+    """The catalog song nearest in length for each song played that the hourly fact leaves unmatched.
+
+    Titles and artists are compared without surrounding spaces and case. Plays are counted per
+    song before the joins, so a song played by everyone is one row in them.
+    """
+    played = ["song", "artist", "length"]
+    counts = plays(log).groupBy(*played).agg(F.count(F.lit(1)).alias("plays"))
+    named = songs.where(F.col("song_id").isNotNull())
+    exact = named.select(
+        F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.round("duration", 0).alias("_seconds")
+    )
+    same = [counts["song"] == exact["song"], counts["artist"] == exact["artist"], F.round("length", 0) == exact["_seconds"]]
+    missed = counts.join(exact, same, "left_anti")
+    loose = lambda c: F.lower(F.trim(F.col(c)))
+    near = named.select(loose("title").alias("_title"), loose("artist_name").alias("_artist"), "duration", "song_id")
+    pairs = missed.join(near, (loose("song") == near["_title"]) & (loose("artist") == near["_artist"]), "left")
+    gap = F.round(F.abs(F.col("duration") - F.col("length")), 5)
+    best = F.min_by(F.struct("song_id", gap.alias("length_gap")), F.struct(gap.isNull(), gap, F.col("song_id")))
+    return pairs.groupBy(*played, "plays").agg(best.alias("_best")).select(*played, "plays", "_best.*")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starloom.functions.aggregates import group_concat, percent_change
 from starloom.operators.broadcast import small_side
 from starloom.functions.text import capitalize, full_name
-from starloom.functions.time import month_start, months_back_start, whole_days_between
+from starloom.functions.time import last_day_of_month, month_start, months_back_start, whole_days_between
 
 
 def catalog(df: DataFrame) -> DataFrame:
@@ -217,6 +217,41 @@ def overdue_rentals(
     )
 
 
+def month_end_rentals_out(rentals: DataFrame, inventory: DataFrame, films: DataFrame) -> DataFrame:
+    """Copies out and overdue per store at the end of each month in which rentals began.
+
+    A rental counts at each month's end between its start and its return, so a row is repeated
+    once per month it lasted and never compared with all months.
+    """
+    month = F.trunc("rental_date", "month")
+    first, last = rentals.agg(F.min(month), F.max(month)).first()
+    ends = lambda start, end: F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 MONTH")))
+    bounds = F.lit(first).cast("date"), F.lit(last).cast("date")
+    stores = inventory.where(F.col("store_id").isNotNull()).select("store_id").distinct()
+    every = stores.select("store_id", F.explode(ends(*bounds)).alias("month"))
+
+    returned = F.add_months(F.trunc("return_date", "month"), -1)
+    copies = inventory.select("inventory_id", "store_id", "film_id").distinct()
+    cut = F.add_months("month", 1).cast("timestamp_ntz")
+    out = (
+        rentals.select("inventory_id", "rental_date", F.explode(ends(month, F.least(returned, bounds[1]))).alias("month"))
+        .join(copies, "inventory_id")
+        .join(catalog(films.select("film_id", "rental_duration")), "film_id", "left")
+        .withColumn("_late", whole_days_between("rental_date", cut) > F.col("rental_duration"))
+        .groupBy("store_id", "month")
+        .agg(
+            F.count_distinct("inventory_id").alias("copies_out"),
+            F.count_distinct(F.when(F.col("_late"), F.col("inventory_id"))).alias("overdue"),
+        )
+    )
+    return every.join(out, ["store_id", "month"], "left").select(
+        last_day_of_month("month").alias("month_end"),
+        "store_id",
+        F.coalesce("copies_out", F.lit(0)).alias("copies_out"),
+        F.coalesce("overdue", F.lit(0)).alias("overdue"),
+    )
+
+
 def rewards_report(
     patrons: DataFrame,
     payments: DataFrame,

@@ -5,6 +5,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
+from starloom.jobs import music as music_jobs
 from starloom.plans import music
 
 LOG = (
@@ -112,3 +113,11 @@ def test_quality_checks_fail_on_empty_tables_and_null_keys(spark):
         raise AssertionError("expected a failure")
     except quality.QualityCheckError:
         pass
+
+
+def test_preview_gives_the_first_rows_of_each_table(spark, sf001):
+    rows = music_jobs.star_preview(spark, sf001, 3).collect()
+    assert {t: [r.position for r in rows if r.table_name == t] for t in music_jobs.STAR_KEYS} == {
+        t: [1, 2, 3] for t in music_jobs.STAR_KEYS}
+    users = sorted(r.user_id for r in music_jobs.dim_users_current(spark, sf001).collect())[:3]
+    assert [int(r.row_key) for r in rows if r.table_name == "users"] == users

@@ -16,12 +16,13 @@ def test_json_paths_fill_columns_in_order_and_reject_bad_numbers(spark, tmp_path
     d = tmp_path / "log" / "2018" / "11"
     d.mkdir(parents=True)
     rows = [{"userId": "39", "ts": 1541105830796, "song": "  "}, {"userId": "x", "ts": 1, "song": "S"}, {"userId": "", "ts": 2.0}]
-    (d / "a.json").write_text("\n".join(json.dumps(r) for r in rows) + "\n\n")
+    broken = '{"userId": "5", "ts":'
+    (d / "a.json").write_text("\n".join([*map(json.dumps, rows), broken]) + "\n\n")
     staged, rejects = staging.stage_json_paths(
         spark, str(tmp_path / "log"), [("user_id", "$.userId", "int"), ("ts", "$.ts", "bigint"), ("song", "$['song']", "string")]
     )
     assert sorted((tuple(r) for r in staged.collect()), key=lambda r: r[1]) == [(None, 2, None), (39, 1541105830796, None)]
-    assert [r.reason for r in rejects.collect()] == ["user_id"]
+    assert sorted(((r.reason, r.record) for r in rejects.collect()), key=str) == [("record", broken), ("user_id", None)]
 
 
 def test_event_files_matched_by_exact_key_names(spark, tmp_path):
