@@ -484,6 +484,16 @@ def query_first_tables_load(spark: SparkSession, d: str, out: str | None = None)
     )
 
 
+def event_history_answers(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Store the event extract and its query-first tables, then answer every listener's questions from them."""
+    prepare(spark)
+    out = out or scratch_path(spark, "event-history")
+    load_replace(music.event_extract(_log(spark, d), with_order=True), f"{out}/events")
+    events = read_current(spark, f"{out}/events")
+    tables = [store_query_first(events, name, out) for name in ("session_items", "user_sessions", "song_listeners")]
+    return music.history_answers(music.history_requests(events), *tables)
+
+
 STAR_LOADS = {
     "lake": lake_star_load,
     "warehouse": warehouse_star_load,

@@ -505,51 +505,77 @@ def event_extract(log: DataFrame, with_order: bool = False) -> DataFrame:
     return log.where(has_artist()).select(*cols)
 
 
+def _latest_events(log: DataFrame, key: dict, columns: dict) -> DataFrame:
+    """One event per ``key``: the latest by time and file, ties going to the greatest values."""
+    latest = F.struct("ts", "source_file", "artist", "song", "length", "firstName", "lastName")
+    named = [c.alias(n) for n, c in (key | columns).items()]
+    e = event_extract(log, with_order=True).select(*named, latest.alias("_latest"))
+    return last_per_key(e, list(key), F.col("_latest")).drop("_latest")
+
+
 def session_items(log: DataFrame) -> DataFrame:
     """Query-first table keyed by (session_id, item_in_session); the latest delivery wins."""
-    e = event_extract(log, with_order=True).select(
-        F.col("sessionId").alias("session_id"),
-        F.col("itemInSession").alias("item_in_session"),
-        "artist",
-        F.col("song").alias("song_title"),
-        F.col("length").cast("float").alias("song_length"),
-        "ts",
-        "source_file",
-    )
-    return last_per_key(e, ["session_id", "item_in_session"], F.struct("ts", "source_file")).drop(
-        "ts", "source_file"
+    return _latest_events(
+        log,
+        {"session_id": F.col("sessionId"), "item_in_session": F.col("itemInSession")},
+        {"artist": F.col("artist"), "song_title": F.col("song"), "song_length": F.col("length").cast("float")},
     )
 
 
 def user_sessions(log: DataFrame) -> DataFrame:
     """Query-first table keyed by (user_id, session_id, item_in_session); latest delivery wins."""
-    e = event_extract(log, with_order=True).select(
-        user_id_int().alias("user_id"),
-        F.col("sessionId").alias("session_id"),
-        F.col("itemInSession").alias("item_in_session"),
-        F.col("artist").alias("artist_name"),
-        F.col("song").alias("song_title"),
-        F.col("firstName").alias("user_first_name"),
-        F.col("lastName").alias("user_last_name"),
-        "ts",
-        "source_file",
-    )
-    return last_per_key(e, ["user_id", "session_id", "item_in_session"], F.struct("ts", "source_file")).drop(
-        "ts", "source_file"
+    return _latest_events(
+        log,
+        {"user_id": user_id_int(), "session_id": F.col("sessionId"), "item_in_session": F.col("itemInSession")},
+        {"artist_name": F.col("artist"), "song_title": F.col("song"),
+         "user_first_name": F.col("firstName"), "user_last_name": F.col("lastName")},
     )
 
 
 def song_listeners(log: DataFrame) -> DataFrame:
     """Query-first table keyed by (song_title, user_id); latest delivery wins."""
-    e = event_extract(log, with_order=True).select(
-        F.col("song").alias("song_title"),
-        user_id_int().alias("user_id"),
-        F.col("firstName").alias("user_first_name"),
-        F.col("lastName").alias("user_last_name"),
-        "ts",
-        "source_file",
+    return _latest_events(
+        log,
+        {"song_title": F.col("song"), "user_id": user_id_int()},
+        {"user_first_name": F.col("firstName"), "user_last_name": F.col("lastName")},
     )
-    return last_per_key(e, ["song_title", "user_id"], F.struct("ts", "source_file")).drop("ts", "source_file")
+
+
+HISTORY_ANSWER = """
+    asked_by int, question int, item_in_session int, user_id int, artist string, song_title string,
+    song_length float, user_first_name string, user_last_name string"""
+
+
+def history_requests(events: DataFrame) -> DataFrame:
+    """Each listener asks about the session, position and title of their first titled event."""
+    first = F.min_by(
+        F.struct(F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"),
+                 F.col("song").alias("song_title")),
+        F.struct("ts", "sessionId", "itemInSession", "song"),
+    )
+    asked = events.where(F.col("song").isNotNull() & user_id_int().isNotNull())
+    return asked.groupBy(user_id_int().alias("asked_by")).agg(first.alias("_r")).select("asked_by", "_r.*")
+
+
+def history_answers(requests: DataFrame, items: DataFrame, sessions: DataFrame, listeners: DataFrame) -> DataFrame:
+    """Answer all requests at once, each question from its own query-first table.
+
+    1: the play at that session position; 2: the listener's whole session; 3: everyone who heard
+    that title. Columns that a question does not ask for are NULL.
+    """
+    at = requests.select("asked_by", "session_id", "item_in_session")
+    one = at.join(items, ["session_id", "item_in_session"]).withColumn("question", F.lit(1))
+    own = requests.select("asked_by", "session_id", F.col("asked_by").alias("user_id"))
+    two = own.join(sessions, ["user_id", "session_id"]).withColumn("question", F.lit(2))
+    two = two.withColumnRenamed("artist_name", "artist").drop("user_id")
+    heard = requests.select("asked_by", "song_title").join(listeners, "song_title").where(F.col("user_id").isNotNull())
+    three = heard.withColumn("question", F.lit(3)).drop("song_title")
+    columns = [c.split() for c in HISTORY_ANSWER.split(",")]
+
+    def answer(df: DataFrame) -> DataFrame:
+        return df.select(*[(F.col(n) if n in df.columns else F.lit(None)).cast(t).alias(n) for n, t in columns])
+
+    return answer(one).unionByName(answer(two)).unionByName(answer(three))
 
 
 def lookup_session_item(items: DataFrame, session_id: int, item_in_session: int) -> DataFrame:
