@@ -39,11 +39,9 @@ def drop_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     A NULL text stays NULL; ``n_chars`` follows the text.
     """
     session.prepare(spark)
-    cut = suffix_dedup.remove_repeated_bytes(docs, 400, "__cut_")
+    cut = suffix_dedup.remove_repeated_bytes(docs, 400, "__cut_", as_text=True)
     whole = F.col("__cut_n_removed") == 0
-    text = F.when(whole, F.col("text")).otherwise(
-        F.replace(F.make_valid_utf8(F.col("__cut_kept").cast("string")), F.lit("\ufffd"), F.lit("")))
-    cut = cut.withColumn("text", text)
+    cut = cut.withColumn("text", F.when(whole, F.col("text")).otherwise(F.col("__cut_kept")))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(length))

@@ -81,7 +81,7 @@ def linked_embeddings(table: DataFrame, cosine: float = 0.9, bucket: int = 4_000
     table = table.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(good, values).alias("v"))
     unique = stored(table.filter("v is not null").groupBy("v").agg(
         F.min("vec_id").alias("one"), F.count("*").alias("copies")), "unique-vectors")
-    sizes = {r[0]: r[1] for r in unique.groupBy(F.size("v")).count().orderBy(F.desc("count")).limit(100).collect()}
+    sizes = {r[0]: r[1] for r in unique.groupBy(F.size("v")).count().collect()}
     plans = {size: Hashing.plan(rows, size, cosine) for size, rows in sizes.items()}
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

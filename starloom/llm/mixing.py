@@ -31,6 +31,10 @@ def budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str
     ``total``, or to all that the weighted leaves can give in ``max_epochs`` passes if that is less.
     """
     spark = leaves.sparkSession
+    # What is left out must not count as something a branch could give.
+    for path, weight in weights.items():
+        if weight <= 0:
+            leaves = leaves.filter(F.array(*levels[:len(path)]) != F.array(*map(F.lit, path)))
     listed = spark.createDataFrame([(list(p), float(w)) for p, w in weights.items()] or [([""], 1.0)][:0],
                                    "path array<string>, weight double")
     parent = spark.range(1).select(F.lit(float(total)).alias("given"))
@@ -43,7 +47,7 @@ def budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str
         # Children fill up in the order of what they can take for their weight.
         order = Window.partitionBy(*(path[:-1] or [F.lit(0)])).orderBy("fill", path[-1])
         so_far, rest = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(0, Window.unboundedFollowing)
-        nodes = nodes.filter("weight > 0").withColumn("fill", F.col("most") / F.col("weight"))
+        nodes = nodes.withColumn("fill", F.col("most") / F.col("weight"))
         nodes = nodes.withColumn("before", F.sum("most").over(so_far) - F.col("most"))
         nodes = nodes.withColumn("open", F.sum("weight").over(rest))
         nodes = nodes.withColumn("full", F.col("before") + F.col("fill") * F.col("open") <= F.col("given"))

@@ -113,10 +113,11 @@ def repeated_byte_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     return repeats.repeated_spans(docs, windows, lambda pieces: corpus_order_matches(pieces, length), 1_000_000)
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 400, prefix: str = "") -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 400, prefix: str = "", as_text: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` added.
 
-    The names of the added columns begin with ``prefix``.
+    The names of the added columns begin with ``prefix``. With ``as_text``, ``kept`` is a string of
+    whole characters: of one that a removed string cuts through, the rest goes too.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts at another place, in
     the same text or another; every occurrence goes, and strings are judged on the input.
@@ -137,14 +138,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, prefix: str = "")
                 spans_ = spans_ or []
                 gone = repeats.merge(np.array([s["low"] for s in spans_], int), np.array([s["high"] for s in spans_], int))
                 edges = [0, *(x for span in gone for x in span), None]
-                kept.append(b"".join((raw or b"")[a:b] for a, b in zip(edges[::2], edges[1::2])))
+                parts = [(raw or b"")[a:b] for a, b in zip(edges[::2], edges[1::2])]
+                kept.append("".join(p.decode(errors="ignore") for p in parts) if as_text else b"".join(parts))
                 removed.append(sum(b - a for a, b in gone))
                 runs.append(len(gone))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(kept, pa.binary()), pa.array([len(t or b"") for t in texts], pa.int64()),
+                [*batch.columns[:-1], pa.array(kept, pa.string() if as_text else pa.binary()), pa.array([len(t or b"") for t in texts], pa.int64()),
                  pa.array(removed, pa.int64()), pa.array(runs, pa.int64())], [*batch.schema.names[:-1], *added])
 
     schema = docs.schema
-    for name, kind in zip(added, ("binary", "long", "long", "long")):
+    for name, kind in zip(added, ("string" if as_text else "binary", "long", "long", "long")):
         schema = schema.add(name, kind)
     return joined.mapInArrow(cut, schema)

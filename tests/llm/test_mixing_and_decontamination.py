@@ -17,6 +17,12 @@ def test_shortage_goes_to_siblings_first(spark):
     assert got == {("a", "x"): 20, ("a", "y"): 2000, ("b", "x"): 980, ("b", "z"): 0}
 
 
+def test_branches_left_out_give_nothing(spark):
+    leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "x", 1000), ("c", "x", 1000)], "d string, s string, tokens long")
+    got = {(r.d, r.s): r.budget for r in mixing.budgets(leaves, ["d", "s"], {("a", "y"): 0.0, ("c",): 0.0}, 500, 2).collect()}
+    assert got == {("a", "x"): 20, ("b", "x"): 480}
+
+
 def test_epochs_and_prefix(spark):
     docs = spark.createDataFrame([(k, "w " * (k % 5 + 1), "s" if k % 3 else None) for k in range(300)] + [(900, None, "s"), (901, "", "t")],
                                  "doc_id long, text string, s string")

@@ -62,6 +62,13 @@ def test_embedding_links(spark, bucket):
     assert all((r.n_links, r.component_id, r.kept) == (0, r.vec_id, True) for r in rows[len(vectors):])
 
 
+def test_embeddings_of_many_sizes(spark):
+    vectors = [[1.0] * (1 + k % 120) for k in range(240)]
+    rows = embedding_dedup.linked_embeddings(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in rows} == {(k, 1, k % 120) for k in range(240)}
+    assert embedding_dedup.linked_embeddings(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
 def test_components_of_long_chains(spark):
     chain = [(k, k + 1) for k in range(100, 160)] + [(7, 100), (3, 2), (2, 2), (900, 3), (50, 51), (51, 50)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}

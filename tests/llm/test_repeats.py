@@ -64,6 +64,15 @@ def test_bytes(docs, monkeypatch, limit):
         assert (got[k].n_bytes, got[k].n_removed) == (len(own), sum(gone))
 
 
+def test_text_keeps_whole_characters(spark):
+    """Made-up texts: the shared bytes begin and end inside characters, and one text holds a replacement character of its own."""
+    shared = "abcdefghij" * 3
+    texts = ["\ufffdone é" + shared + "€ two", "other ũ" + shared + "₭ three", None, "é\ufffd"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = suffix_dedup.remove_repeated_bytes(docs, 20, as_text=True).orderBy("doc_id").collect()
+    assert [r.kept for r in rows] == ["\ufffdone  two", "other  three", "", "é\ufffd"]
+
+
 def test_empty_table(spark, docs):
     assert suffix_dedup.remove_repeated_bytes(docs.limit(0), 50).count() == 0
     assert substring_dedup.remove_repeated_passages(docs.limit(0), 12).count() == 0
