@@ -23,8 +23,18 @@ from starloom.functions.time import date_parts, epoch_millis
 from starloom.operators import quality
 from starloom.operators.relational import sql_over
 from starloom.plans import music
+from starloom.plans.events import file_date
 from starloom.session import prepare, scratch_path
-from starloom.sinks.files import current_path, load_replace, read_csv_quoted, read_current, read_parquet, write_csv_quoted
+from starloom.sinks.files import (
+    current_path,
+    load_days,
+    load_replace,
+    read_csv_quoted,
+    read_current,
+    read_days,
+    read_parquet,
+    write_csv_quoted,
+)
 from starloom.sources.staging import stage_event_frame, stage_song_frame
 from starloom.sources.tables import read_table
 
@@ -358,6 +368,32 @@ def hourly_star_load(spark: SparkSession, d: str, out: str | None = None) -> Dat
     return fact
 
 
+def load_play_days(log: DataFrame, songs: DataFrame, out: str) -> None:
+    """Load the hourly play fact of every log file in ``log``, kept at ``out`` under its file's date.
+
+    The dates that ``log`` covers are replaced. Late plays belong to the date of their file.
+    """
+    log = log.withColumn("file_date", file_date())
+    load_days(music.fact_hourly(log, songs, ("file_date",)), out, "file_date", log.select("file_date"))
+
+
+def reload_play_day(log: DataFrame, songs: DataFrame, out: str, day: str) -> DataFrame:
+    """Load one file date again from ``log``, after its file was delivered anew.
+
+    Returns each file date's number of fact rows before and after, 0 where it has none.
+    """
+    spark = log.sparkSession
+    before = read_days(spark, out, "file_date")
+    load_play_days(log.where(file_date() == F.lit(day).cast("date")), songs, out)
+    after = read_days(spark, out, "file_date")
+    both = before.select("file_date", F.lit(1).alias("old"), F.lit(0).alias("new")).unionAll(
+        after.select("file_date", F.lit(0), F.lit(1))
+    )
+    return both.groupBy("file_date").agg(F.sum("old").alias("rows_before"), F.sum("new").alias("rows_after")).withColumn(
+        "reloaded", F.col("file_date").eqNullSafe(F.lit(day).cast("date"))
+    )
+
+
 def row_star_load(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """Per-play song lookup and per-user upserts, rewritten as joins and keyed aggregations."""
     prepare(spark)

@@ -127,12 +127,13 @@ def _play_columns(p: DataFrame, start_time) -> DataFrame:
     )
 
 
-def fact_hourly(log: DataFrame, songs: DataFrame) -> DataFrame:
+def fact_hourly(log: DataFrame, songs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Plays left-joined to every catalog row with equal title, artist and rounded duration.
 
     Durations are compared rounded half-up to whole seconds. Unmatched plays keep one row
     with NULL song and artist ids; k matches give k rows. ``playid`` is a content hash of
-    session and start second, so it repeats for plays in the same session-second.
+    session and start second, so it repeats for plays in the same session-second. Columns of
+    the log named in ``keep`` are carried along.
     """
     catalog = songs.select(
         F.col("title").alias("_title"),
@@ -151,6 +152,7 @@ def fact_hourly(log: DataFrame, songs: DataFrame) -> DataFrame:
         "song",
         "artist",
         F.round("length", 0).alias("_len"),
+        *keep,
     )
     cond = (
         (p["song"] == catalog["_title"])
@@ -168,6 +170,7 @@ def fact_hourly(log: DataFrame, songs: DataFrame) -> DataFrame:
         "sessionid",
         "location",
         "user_agent",
+        *keep,
     )
 
 

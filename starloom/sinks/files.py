@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.operators.broadcast import small_side
+
 
 def table_versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
     """Version numbers of a versioned table: its ``version=<n>`` folders, ascending.
@@ -60,6 +63,26 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(current_path(spark, root))
 
 
+def load_days(rows: DataFrame, root: str, day: str, days: DataFrame) -> None:
+    """Replace what the table at ``root`` holds for ``days`` by ``rows``; other days stay as they are.
+
+    ``day`` names the date column of both frames. The rows go to a new version, and the days it
+    stands for are noted last, so a load that fails changes nothing. A day without rows becomes empty.
+    """
+    version = int(load_replace(rows, f"{root}/rows", partition_by=[day]).rsplit("=", 1)[1])
+    noted = days.select(day).distinct().withColumn("loaded", F.lit(version))
+    noted.write.mode("errorifexists").parquet(f"{root}/days/version={version}")
+
+
+def read_days(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """The rows of a table written by :func:`load_days`, each day as last loaded."""
+    noted = spark.read.parquet(*[f"{root}/days/version={v}" for v in table_versions(spark, f"{root}/days")])
+    latest = noted.groupBy(F.col(day).alias("_day")).agg(F.max("loaded").alias("_loaded"))
+    rows = spark.read.parquet(f"{root}/rows")
+    current = F.col(day).eqNullSafe(F.col("_day")) & (F.col("version") == F.col("_loaded"))
+    return rows.join(small_side(latest), current, "left_semi").drop("version")
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None, columns: list[str] | None = None) -> DataFrame:
     """Read a Parquet table; a schema recovers partition columns with their declared types."""
     r = spark.read

@@ -3,9 +3,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.jobs import music
-from starloom.sinks.files import current_path, read_current
+from starloom.sinks.files import current_path, read_current, read_days
+from tests.test_music import LOG, SONGS, play, song
 
 
 def _folders(spark, root: Path, table: str) -> set[str]:
@@ -60,3 +62,17 @@ def test_warehouse_load_numbers_facts_densely_from_zero(spark, sf001, tmp_path):
 def test_presets_report_row_counts(spark, sf001, tmp_path):
     counts = dict(music.music_star(spark, sf001, "row", str(tmp_path / "row")).collect())
     assert set(counts) == {"songplays", "users", "songs", "artists", "time"} and counts["songplays"] > 0
+
+
+def test_reloading_a_day_replaces_that_day_alone(spark, tmp_path):
+    """Made-up plays of two log files, of which the first is delivered again with one play more, then without any."""
+    name = "log_data/2018/11/2018-11-0{}-events.json".format
+    log = spark.createDataFrame([play("T", "A", 100.0, 1541030400000 + k, item=k, f=name(1 + k // 3)) for k in range(5)], LOG)
+    songs, out = spark.createDataFrame([song("S1", "T", "A", 100.0), song("S2", "T", "A", 100.0)], SONGS), str(tmp_path)
+    counts = lambda report: {r.file_date.day: (r.rows_before, r.rows_after, r.reloaded) for r in report.collect()}
+    music.load_play_days(log.where("itemInSession > 0"), songs, out)
+    assert counts(music.reload_play_day(log, songs, out, "2018-11-01")) == {1: (4, 6, True), 2: (4, 4, False)}
+    assert counts(music.reload_play_day(log, songs, out, "2018-11-01")) == {1: (6, 6, True), 2: (4, 4, False)}
+    silent = log.withColumn("page", F.lit("Home"))
+    assert counts(music.reload_play_day(silent, songs, out, "2018-11-01")) == {1: (6, 0, True), 2: (4, 4, False)}
+    assert read_days(spark, out, "file_date").count() == 4
