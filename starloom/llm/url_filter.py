@@ -9,6 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.tables import stored
 from starloom.operators.broadcast import small_side
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -24,6 +25,11 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(path, F.lit(""))
 
 
+def url_suffix(host: Column) -> Column:
+    """The last label of a host, with its port if it has one."""
+    return F.regexp_extract(host, r"([^.]*)$", 1)
+
+
 def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """``(page_id, rule, ruling)``: for each page with a fitting rule, the longest.
 
@@ -46,7 +52,7 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
     size = F.greatest(F.length(host), F.lit(1))
     letters = F.filter(F.split(host, ""), lambda c: c != "")
     shares = F.transform(F.array_distinct(letters), lambda c: (size - F.length(F.replace(host, c, F.lit("")))) / size)
-    suffix = F.regexp_extract(host, r"([^.]*)$", 1)
+    suffix = url_suffix(host)
     count = lambda text, pattern: F.regexp_count(text, F.lit(pattern)).cast("double")
     return {
         "url_length": F.length(url).cast("double"),
@@ -66,8 +72,7 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
 
 def suffix_rates(labelled: DataFrame) -> DataFrame:
     """``(suffix, suffix_rate)``: the smoothed share of blocked URLs under each last host label."""
-    suffix = F.regexp_extract("host", r"([^.]*)$", 1).alias("suffix")
-    return labelled.groupBy(suffix).agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_rate"))
+    return labelled.groupBy(url_suffix(F.col("host")).alias("suffix")).agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_rate"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, unwanted: Sequence[str] = UNWANTED, sample: int = 20_000,
@@ -97,15 +102,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unwanted: Sequence[str] = UNW
         weight = F.lit(0.0)
         for label, rows in kinds.items():
             weight = F.when(F.col("label") == label, F.lit(max(1.0, rows / (sample / 2)))).otherwise(weight)
-        rates = {r.suffix: r.suffix_rate for r in suffix_rates(seen).orderBy(F.desc("suffix_rate"), "suffix").limit(100).collect()}
-        suffix = F.regexp_extract("host", r"([^.]*)$", 1)
-        rate = F.coalesce(F.create_map(*(F.lit(x) for pair in rates.items() for x in pair))[suffix], F.lit(0.0))
-        features["suffix_rate"] = rate
+        rates = small_side(stored(suffix_rates(seen), "suffix-rates"))
+        rated = lambda urls: urls.withColumn("suffix", url_suffix(F.col("host"))).join(rates, "suffix", "left")
+        features["suffix_rate"] = F.coalesce("suffix_rate", F.lit(0.0))
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        learn = assembler.transform(chosen.select("label", weight.alias("weight"), *(c.alias(n) for n, c in features.items())))
+        learn = assembler.transform(rated(chosen).select("label", weight.alias("weight"), *(c.alias(n) for n, c in features.items())))
         model = GBTClassifier(maxIter=trees, maxDepth=depth, weightCol="weight", seed=1).fit(
             learn.select("label", "weight", "features").coalesce(2))
-        judged = model.transform(assembler.transform(pages.select("*", *(c.alias(n) for n, c in features.items()))))
+        judged = model.transform(assembler.transform(rated(pages).select(*pages.columns, *(c.alias(n) for n, c in features.items()))))
         verdict = F.when((F.col("prediction") == 1) & (F.col("host") != ""), "block").otherwise("allow")
     return (judged.select("page_id", "host", "path", verdict.alias("judged")).join(ruled, "page_id", "left")
             .select("page_id", "host", "path", "rule", F.coalesce("ruling", "judged").alias("verdict")))

@@ -63,3 +63,14 @@ def test_url_rules_and_spelling(spark):
     assert [r.verdict for r in rows[:5]] == ["allow", "allow", "allow", "block", "allow"]
     assert all(r.verdict == ("block" if "casino" in r.host else "allow") for r in rows[8:])
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_url_suffixes_all_count(spark):
+    """Made-up hosts: only the suffix tells the blocked from the allowed ones, and 150 rarer suffixes have a higher rate."""
+    hosts = ["poker.xaa"] * 30 + ["joker.yaa"] * 30 + ["morning-paper.xaa", "morning-paper.yaa"] * 70
+    hosts += [f"morning-paper.{chr(97 + k // 26)}{chr(97 + k % 26)}z" for k in range(150)]
+    pages = spark.createDataFrame([(k, f"https://{host}/{k:03}") for k, host in enumerate(hosts)], "page_id long, url string")
+    rules = spark.createDataFrame([], "host string, path string, verdict string")
+    rows = url_filter.judge_urls(pages, rules).collect()
+    assert len(rows) == len(hosts)
+    assert {(r.host, r.verdict) for r in rows if r.host < "m" or r.host > "n"} == {("poker.xaa", "block"), ("joker.yaa", "allow")}
