@@ -8,7 +8,8 @@ from dataclasses import dataclass
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"|<(svg)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
+    r"|<(script|style|noscript|template|svg|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\2\s*>|\Z)"
     r"|<[!?/]?[a-z](?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:>|\Z)", re.S | re.I)
 _TAG = re.compile(r"<(/?)([a-z][a-z0-9:-]*)", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -35,7 +36,8 @@ class Block:
 def blocks(page: str) -> list[Block]:
     """The blocks of a page in order, white space collapsed, character references decoded.
 
-    Comments, scripts and styles are passed over. Unclosed and misnested tags are accepted.
+    Comments, scripts, styles and drawings are passed over; an svg tag may close itself.
+    Unclosed and misnested tags are accepted.
     """
     found: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
@@ -64,7 +66,7 @@ def blocks(page: str) -> list[Block]:
         add(page[place:token.start()])
         place = token.end()
         tag = _TAG.match(token[0])
-        if not tag or token[1]:
+        if not tag or token[1] or token[2]:
             continue
         name = tag[2].lower()
         if name == "a":

@@ -40,6 +40,12 @@ def test_blocks_of_odd_html():
     assert blocks("") == [] and blocks("plain")[0].text == "plain"
 
 
+def test_self_closed_icon_before_the_article():
+    page = "<header><svg class='icon' />Site</header><p>one <SVG/>two</p><svg><title>no</title><path d='M0 0'/></svg><p>three</p>"
+    assert [b.text for b in blocks(page)] == ["Site", "one two", "three"]
+    assert blocks(page)[-1].path == ("<p>",)
+
+
 def test_labeller_on_unseen_layouts():
     model, rng, right = html_text.fit_labeller(1_500), random.Random(99), []
     for _ in range(150):
