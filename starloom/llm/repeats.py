@@ -11,8 +11,9 @@ three steps, none of which loses a match:
 3. What is left are different pieces round the same anchor. Their values are fetched once per
    piece and dealt to shards by anchor; the caller's ``search`` finds the repeated windows there.
    Anchors with more than ``shared_limit`` different pieces, such as a boilerplate line in
-   millions of texts, would overfill a shard. Their windows are dealt by hash to as many tasks as
-   the excess asks for, and counted there.
+   millions of texts, would overfill a shard. Their pieces are dealt to chunks, and the windows of
+   all chunks are counted by hash. A chunk sends each window twice at most, however many of its
+   pieces hold it, so no task grows with the number of texts that share a passage.
 """
 
 from __future__ import annotations
@@ -117,24 +118,22 @@ def repeated_spans(docs: DataFrame, windows: Windows, search: Callable[[list[np.
                         parts = -(-int(kinds_[k]) // shared_limit)
                         first, last = at[i] + low[k], at[i] + high[k]
                         if parts == 1:
-                            out.append((*piece, 0, values[first:last].tobytes(), None))
+                            out.append((*piece, 1, 0, values[first:last].tobytes()))
                             continue
                         start = np.arange(first, last - size + 1)
                         hashes = arrays.span_hash(prefix, start, start + size)
-                        for part in range(parts):
-                            step = np.flatnonzero(hashes % np.uint64(parts) == part)
-                            if len(step):
-                                out.append((*piece, part, hashes[step].tobytes(), step.astype(np.int32).tobytes()))
+                        whole_piece = arrays.span_hash(prefix, np.array([first]), np.array([last]))[0]
+                        out.append((*piece, parts, int(whole_piece % np.uint64(parts)), hashes.tobytes()))
                 if out:
-                    names = ["doc_id", "low", "anchor", "copied", "part", "body", "steps"]
-                    kinds_of = [pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.int32(), pa.binary(), pa.binary()]
+                    names = ["doc_id", "low", "anchor", "copied", "parts", "chunk", "body"]
+                    kinds_of = [pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.binary()]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*out), kinds_of)], names)
 
     bodies = stored(docs.join(wanted, "doc_id").select("doc_id", "text", "cuts").mapInArrow(
-        fetch, "doc_id long, low int, anchor long, copied boolean, part int, body binary, steps binary"), "piece-values")
+        fetch, "doc_id long, low int, anchor long, copied boolean, parts int, chunk int, body binary"), "piece-values")
     unit = windows.sequence(np.zeros(1, np.uint8), np.array([0, 1]))[0].dtype
-    total = bodies.filter("steps is null").agg(F.sum(F.length("body"))).first()[0] or 0
+    total = bodies.filter("parts = 1").agg(F.sum(F.length("body"))).first()[0] or 0
     shards = max(1, int(total / unit.itemsize / shard_values))
 
     def look(group: pd.DataFrame) -> pd.DataFrame:
@@ -148,21 +147,47 @@ def repeated_spans(docs: DataFrame, windows: Windows, search: Callable[[list[np.
             out += [(doc, low + a, low + b - 1 + size) for a, b in zip(turn[::2], turn[1::2])]
         return pd.DataFrame(out, columns=["doc_id", "low", "high"])
 
-    def count(group: pd.DataFrame) -> pd.DataFrame:
+    near = (bodies.filter("parts = 1").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+            .groupBy("shard").applyInPandas(look, "doc_id long, low int, high int"))
+    return whole.unionByName(near).unionByName(_crowded_spans(bodies.filter("parts > 1"), size))
+
+
+def _crowded_spans(pieces: DataFrame, size: int) -> DataFrame:
+    """``(doc_id, low, high)`` for pieces round crowded anchors; ``body`` has the hashes of their windows.
+
+    The pieces of an anchor lie in ``parts`` chunks, and their hashes are counted in as many parts.
+    """
+    def tally(group: pd.DataFrame) -> pd.DataFrame:
+        """The hashes of a chunk by part, those that occur more than once twice."""
+        hashes, times = np.unique(np.frombuffer(b"".join(group.body), np.uint64), return_counts=True)
+        hashes = np.repeat(hashes, np.minimum(times, 2))
+        part = (hashes % np.uint64(group.parts.iloc[0])).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        parts, first = np.unique(part[order], return_index=True)
+        return pd.DataFrame({"anchor": group.anchor.iloc[0], "chunk": group.chunk.iloc[0], "part": parts,
+                             "body": [h.tobytes() for h in np.split(hashes[order], first[1:])]})
+
+    def common(group: pd.DataFrame) -> pd.DataFrame:
+        """For each chunk, which of its hashes in this part occur more than once in all chunks."""
         hashes = [np.frombuffer(b, np.uint64) for b in group.body]
         _, spot, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        often = np.split(times[spot] > 1, np.cumsum([len(h) for h in hashes])[:-1])
+        group = group[["anchor", "chunk"]].assign(body=[h[o].tobytes() for h, o in zip(hashes, often)])
+        return group[group.body.str.len() > 0]
+
+    def mark(group: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
+        hit = np.isin(np.frombuffer(b"".join(group.body), np.uint64), np.frombuffer(b"".join(repeated.body), np.uint64))
         out, place = [], 0
-        for doc, low, skip, steps in zip(group.doc_id, group.low, group.copied, group.steps):
-            steps = np.frombuffer(steps, np.int32)
-            own = steps[times[spot[place:place + len(steps)]] > 1] + low
-            place += len(steps)
+        for doc, low, skip, body in zip(group.doc_id, group.low, group.copied, group.body):
+            own = np.flatnonzero(hit[place:place + len(body) // 8]) + low
+            place += len(body) // 8
             out += [] if skip else [(doc, *span) for span in merge(own, own + size)]
         return pd.DataFrame(out, columns=["doc_id", "low", "high"])
 
-    near = (bodies.filter("steps is null").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-            .groupBy("shard").applyInPandas(look, "doc_id long, low int, high int"))
-    far = bodies.filter("steps is not null").groupBy("anchor", "part").applyInPandas(count, "doc_id long, low int, high int")
-    return whole.unionByName(near).unionByName(far)
+    chunks = pieces.groupBy("anchor", "chunk")
+    repeated = (chunks.applyInPandas(tally, "anchor long, chunk int, part int, body binary")
+                .groupBy("anchor", "part").applyInPandas(common, "anchor long, chunk int, body binary"))
+    return chunks.cogroup(repeated.groupBy("anchor", "chunk")).applyInPandas(mark, "doc_id long, low int, high int")
 
 
 def spans_by_text(spans: DataFrame) -> DataFrame:

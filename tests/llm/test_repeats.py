@@ -5,6 +5,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from starloom.llm import repeats, substring_dedup, suffix_dedup
 
@@ -73,6 +75,37 @@ def test_text_keeps_whole_characters(spark):
     assert [r.kept for r in rows] == ["\ufffdone  two", "other  three", "", "é\ufffd"]
 
 
+def test_tasks_do_not_grow_with_the_texts_that_share_a_passage(spark, monkeypatch):
+    """Made-up texts: one passage in 600 different surroundings. No group of pieces may hold a row for each text."""
+    def held(apply):
+        def bounded(self, work, schema):
+            def one(group):
+                assert len(group) <= 200
+                return work(group)
+
+            def two(group, other):
+                assert max(len(group), len(other)) <= 200
+                return work(group, other)
+
+            return apply(self, two if work.__code__.co_argcount == 2 else one, schema)
+        return bounded
+
+    for kind in (GroupedData, PandasCogroupedOps):
+        monkeypatch.setattr(kind, "applyInPandas", held(kind.applyInPandas))
+    rng = random.Random(4)
+    some = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    shared = some(60)
+    texts = [some(40) + shared + some(40) for _ in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    windows = repeats.Windows(50, 32, suffix_dedup._bytes)
+    search = lambda pieces: suffix_dedup.corpus_order_matches(pieces, 50)
+    spans = repeats.repeated_spans(docs, windows, search, shared_limit=50).collect()
+    gone = [bytearray(len(t)) for t in texts]
+    for doc, low, high in spans:
+        gone[doc][low:high] = b"\1" * (high - low)
+    assert gone == covered(texts, 50)
+
+
 def test_empty_table(spark, docs):
     assert suffix_dedup.remove_repeated_bytes(docs.limit(0), 50).count() == 0
     assert substring_dedup.remove_repeated_passages(docs.limit(0), 12).count() == 0
