@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import session
-from starloom.llm import (decontamination, embedding_dedup, html_text, labelled, mixing, quality, simhash_dedup,
-                          substring_dedup, suffix_dedup, toxicity, url_filter)
+from starloom.llm import (decontamination, embedding_dedup, html_text, labelled, line_dedup, mixing, quality,
+                          simhash_dedup, source_divergence, substring_dedup, suffix_dedup, toxicity, url_filter)
 from starloom.sources.tables import read_table
 
 QUALITY_FOLDS, QUALITY_HELD = 3, 1
@@ -111,3 +111,14 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     docs = read_table(session.prepare(spark), tables_dir, "documents")
     return substring_dedup.remove_repeated_passages(docs, 35).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the lines that a document before it already has."""
+    docs = read_table(session.prepare(spark), tables_dir, "documents")
+    return line_dedup.drop_repeated_lines(docs, 10).select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that set it apart."""
+    return source_divergence.divergence(read_table(session.prepare(spark), tables_dir, "documents"), 10, 10)
