@@ -76,14 +76,15 @@ def automaton_matches(pieces: list[np.ndarray], length: int) -> list[np.ndarray]
     return [hit[a:a + max(0, len(p) - length + 1)] for a, p in zip(at.tolist(), pieces)]
 
 
-def _word_numbers(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_numbers(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a chunk of texts as numbers, and each text's range of words."""
     starts, ends, texts = arrays.word_spans(data, bounds)
     return arrays.word_hashes(data, starts, ends), texts
 
 
 def repeated_word_spans(docs: DataFrame, length: int = 35) -> DataFrame:
     """``(doc_id, low, high)``: word ranges covered by windows of ``length`` words that also start elsewhere."""
-    windows = repeats.Windows(length, min(8, length), _word_numbers)
+    windows = repeats.Windows(length, min(8, length), word_numbers)
     return repeats.repeated_spans(docs, windows, lambda pieces: automaton_matches(pieces, length), 150_000)
 
 

@@ -1,4 +1,4 @@
-"""Remove byte strings that occur elsewhere in the corpus, found in corpus order.
+"""Remove byte strings or word passages that occur elsewhere in the corpus, found in corpus order.
 
 Candidates are put in suffix order by prefix-free parsing, which suits text full of copies: the
 bulk of the sorting is done once on a dictionary of distinct phrases.
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm import arrays, repeats
+from starloom.llm import arrays, repeats, substring_dedup
 
 TRIGGER = 16
 PHRASE = 64
@@ -56,14 +56,16 @@ def _suffix_ranks(head: np.ndarray, left: np.ndarray, step: int) -> np.ndarray:
 
 
 def corpus_order_matches(pieces: list[np.ndarray], length: int) -> list[np.ndarray]:
-    """For each piece, which of its windows of ``length`` bytes start in another piece too."""
+    """For each piece, which of its windows of ``length`` values start in another piece too.
+
+    Values are bytes, or 64-bit word numbers."""
     sizes = np.array([len(p) for p in pieces])
     at = np.cumsum(np.r_[0, sizes])
     text = np.concatenate(pieces)
-    raw = text.tobytes()
+    raw, wide = text.tobytes(), text.itemsize
     size = min(TRIGGER, length)
 
-    rolling = arrays.gram_hash(arrays.prefix_hash(arrays.BYTE_VALUES[text]), size)
+    rolling = arrays.gram_hash(arrays.prefix_hash(arrays.BYTE_VALUES[text] if wide == 1 else text), size)
     trigger = np.flatnonzero(rolling % np.uint64(PHRASE) == 0)
     home = np.searchsorted(at, trigger, "right") - 1
     cuts = np.union1d(at[:-1], trigger[trigger + size <= at[home + 1]])
@@ -71,16 +73,18 @@ def corpus_order_matches(pieces: list[np.ndarray], length: int) -> list[np.ndarr
     ends = np.minimum(np.r_[cuts[1:], at[-1]] + size, at[home + 1])
 
     numbers: dict[bytes, int] = {}
-    phrase = np.array([numbers.setdefault(raw[a:b], len(numbers)) for a, b in zip(cuts.tolist(), ends.tolist())])
-    lengths = np.array([len(p) for p in numbers])
+    phrase = np.array([numbers.setdefault(raw[a:b], len(numbers)) for a, b in zip((cuts * wide).tolist(), (ends * wide).tolist())])
+    lengths = np.array([len(p) // wide for p in numbers])
     begin = np.cumsum(np.r_[0, lengths])
-    words = np.frombuffer(b"".join(numbers), np.uint8)
-    left = np.repeat(begin[1:], lengths) - np.arange(len(words))
-    head = np.zeros(len(words), np.int64)
-    for k in range(7):
-        head *= 257
-        head[:len(words) - k] += np.where(left[:len(words) - k] > k, words[k:].astype(np.int64) + 1, 0)
-    in_phrase = _suffix_ranks(head, left, 7)
+    letters, codes = np.unique(np.frombuffer(b"".join(numbers), text.dtype), return_inverse=True)
+    left = np.repeat(begin[1:], lengths) - np.arange(len(codes))
+    head = np.zeros(len(codes), np.int64)
+    # As many values as one number can hold are compared at first.
+    together = int(62 / np.log2(len(letters) + 1))
+    for k in range(together):
+        head *= len(letters) + 1
+        head[:max(0, len(codes) - k)] += np.where(left[:max(0, len(codes) - k)] > k, codes[k:] + 1, 0)
+    in_phrase = _suffix_ranks(head, left, together)
 
     last = np.searchsorted(cuts, at[home + 1])
     in_parse = _suffix_ranks(in_phrase[begin[phrase]], last - np.arange(len(cuts)), 1)
@@ -93,8 +97,8 @@ def corpus_order_matches(pieces: list[np.ndarray], length: int) -> list[np.ndarr
     keys = in_phrase[begin[phrase[own]] + place - cuts[own]] * (len(cuts) + 2) + after[own]
     order = np.argsort(keys)
 
-    eight = np.ndarray((max(0, len(raw) - 7),), "<u8", raw, 0, (1,)) if length >= 8 else text
-    step = 8 if length >= 8 else 1
+    step = 8 if wide == 1 and length >= 8 else 1
+    eight = np.ndarray((max(0, len(raw) - 7),), "<u8", raw, 0, (1,)) if step == 8 else text
     pair = np.arange(len(order) - 1)
     for offset in [length - step, *range(0, length - step, step)]:
         pair = pair[eight[place[order[pair]] + offset] == eight[place[order[pair + 1]] + offset]]
@@ -150,3 +154,42 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, prefix: str = "",
     for name, kind in zip(added, ("string" if as_text else "binary", "long", "long", "long")):
         schema = schema.add(name, kind)
     return joined.mapInArrow(cut, schema)
+
+
+def repeated_passage_spans(docs: DataFrame, length: int = 50) -> DataFrame:
+    """``(doc_id, low, high)``: word ranges covered by runs of ``length`` words that also start elsewhere."""
+    windows = repeats.Windows(length, min(8, length), substring_dedup.word_numbers)
+    return repeats.repeated_spans(docs, windows, lambda pieces: corpus_order_matches(pieces, length), 150_000)
+
+
+def cut_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
+    """``docs`` with every passage of ``length`` words or more that also stands elsewhere cut out of ``text``.
+
+    Words are runs without ASCII white space. Every occurrence goes, with the white space that follows
+    it, and passages are judged on the input. Texts that lose nothing stay as they are, NULL included;
+    what is left of the others keeps its own white space. ``doc_id`` must be a unique whole number.
+    """
+    spans = repeats.spans_by_text(repeated_passage_spans(docs, length)).select(
+        F.col("doc_id").alias("__doc"), F.col("spans").alias("__spans"))
+    joined = docs.join(spans, F.col("doc_id") == F.col("__doc"), "left").drop("__doc")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            texts = batch.column(at).to_pylist()
+            for i, spans_ in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
+                if spans_:
+                    texts[i] = _without_words(texts[i].encode(), spans_)
+            columns = batch.columns[:-1]
+            columns[at] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+
+    return joined.mapInArrow(cut, docs.schema)
+
+
+def _without_words(raw: bytes, spans: list[dict]) -> str:
+    starts, _, _ = arrays.word_spans(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))
+    starts = np.r_[starts, len(raw)]
+    gone = repeats.merge(np.array([s["low"] for s in spans]), np.array([s["high"] for s in spans]))
+    edges = [0, *(starts[x] for span in gone for x in span), len(raw)]
+    return b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()

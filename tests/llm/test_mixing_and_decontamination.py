@@ -1,6 +1,7 @@
 """Budgets, epochs, benchmark passages and the pipeline as a whole."""
 
 import os
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -55,11 +56,32 @@ def test_contamination_by_definition(spark):
 
 
 def test_pipeline(spark):
+    """Documents made up for the test join the table: copies, benchmark passages, shared passages of short words, clean ones."""
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{tables}/documents.parquet").withColumn("kept", F.lit("a column of the same name"))
+    rng = random.Random(9)
+    some = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.randint(1, 6))) for _ in range(n))
+    clean = {-k: some(120) for k in range(1, 21)}
+    copies = {-k: clean[-1 - k % 3] for k in range(100, 110)}
+    passages = [some(n) for n in (51, 60, 95)]
+    carriers = {-k: f"{some(40)}\n{passages[k % 3]}\n\n{some(40)}" for k in range(200, 212)}
+    items = spark.read.parquet(f"{tables}/benchmark.parquet").filter("length(text) > 200").orderBy("item_id").limit(5).collect()
+    leaked = {-300 - k: f"{some(30)} {r.text} {some(30)}" for k, r in enumerate(items)}
+    planted = [(k, t) for group in (clean, copies, carriers, leaked) for k, t in group.items()]
+    docs = docs.unionByName(spark.createDataFrame(planted, "doc_id long, text string"), allowMissingColumns=True)
+
+    after = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, corpus_pipeline.stored(stage(spark, docs, tables), name)
         assert docs.dtypes == before.dtypes
         assert docs.join(before, "doc_id", "left_anti").count() == 0
+        after[name] = {r.doc_id: r.text for r in docs.filter("doc_id < 0").select("doc_id", "text").collect()}
+    assert after["toxicity"] == dict(planted)
+    assert after["near_duplicates"].keys() == dict(planted).keys() - (clean.keys() & {-1, -2, -3}) - copies.keys() | {-109, -108, -107}
+    for doc, text in carriers.items():
+        assert after["repeated_text"][doc] == text.replace(passages[-doc % 3] + "\n\n", "")
+    assert all(after["decontamination"][doc] == text for doc, text in clean.items() if doc < -3)
+    # A benchmark passage that many documents share has gone with the repeated text before.
+    whole = {doc for doc, text in leaked.items() if after["repeated_text"][doc] == text}
+    assert whole and not after["decontamination"].keys() & whole
     assert set(corpus_pipeline.mix_sources(spark, docs, tables).columns) == {*docs.columns, "epoch"}
-

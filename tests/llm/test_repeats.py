@@ -1,6 +1,7 @@
 """Repeated bytes and passages against a count of every window."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -66,6 +67,21 @@ def test_bytes(docs, monkeypatch, limit):
         assert (got[k].n_bytes, got[k].n_removed) == (len(own), sum(gone))
 
 
+@pytest.mark.parametrize("limit", [5_000, 3])
+def test_cut_passages_leave_the_other_white_space(docs, monkeypatch, limit):
+    whole = repeats.repeated_spans
+    monkeypatch.setattr(repeats, "repeated_spans", lambda *a, **k: whole(*a, **k, shared_limit=limit))
+    rows = suffix_dedup.cut_repeated_passages(docs, 12).collect()
+    got = {r.doc_id: r for r in rows}
+    texts = corpus()
+    assert len(rows) == len(texts) and {r.kept for r in rows} == {"extra"}
+    words = [re.findall(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", t or "") for t in texts]
+    for k, (own, gone) in enumerate(zip(words, covered([tuple(w.split()[0] for w in o) for o in words], 12))):
+        start = re.match(r"[\x20\x09-\x0D]*", texts[k] or "")[0]
+        want = start + "".join(w for w, g in zip(own, gone) if not g)
+        assert got[k].text == (want if texts[k] is not None else None)
+
+
 def test_text_keeps_whole_characters(spark):
     """Made-up texts: the shared bytes begin and end inside characters, and one text holds a replacement character of its own."""
     shared = "abcdefghij" * 3
@@ -123,3 +139,15 @@ def test_search_in_a_shard(search):
         found = search([np.frombuffer(p, np.uint8) for p in windows], length)
         for w, hit in zip(windows.values(), found):
             assert hit.tolist() == [count[x] > 1 for x in w]
+
+
+def test_search_among_word_numbers():
+    """As above, with pieces made of 64-bit numbers."""
+    rng = np.random.default_rng(6)
+    numbers = rng.integers(0, 2**63, 40).astype(np.uint64)
+    passages = [rng.choice(numbers, 30) for _ in range(20)]
+    pieces = [np.concatenate([rng.choice(numbers, 9), passages[k % 20], rng.choice(numbers, 5)]) for k in range(60)]
+    windows = [[tuple(p[i:i + 12]) for i in range(len(p) - 11)] for p in pieces]
+    count = Counter(x for w in windows for x in set(w))
+    for w, hit in zip(windows, suffix_dedup.corpus_order_matches(pieces, 12)):
+        assert hit.tolist() == [count[x] > 1 for x in w]
