@@ -33,18 +33,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without the 400-byte strings that occur more than once among them.
+    """All documents, without the passages of 50 words or more that occur more than once among them.
 
-    Where a removed string begins or ends inside a character, the rest of that character goes too.
-    A NULL text stays NULL; ``n_chars`` follows the text.
+    What is left keeps its white space. A NULL text stays NULL; ``n_chars`` follows a text that changes.
     """
     session.prepare(spark)
-    cut = suffix_dedup.remove_repeated_bytes(docs, 400, "__cut_", as_text=True)
-    whole = F.col("__cut_n_removed") == 0
-    cut = cut.withColumn("text", F.when(whole, F.col("text")).otherwise(F.col("__cut_kept")))
+    cut = suffix_dedup.cut_repeated_passages(docs.withColumn("__whole", F.octet_length("text")), 50)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        cut = cut.withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(length))
+        same = F.octet_length("text").eqNullSafe(F.col("__whole"))
+        cut = cut.withColumn("n_chars", F.when(same, F.col("n_chars")).otherwise(length))
     return cut.select(docs.columns)
 
 
