@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 from starloom.functions.time import date_parts, epoch_millis
 from starloom.operators import quality
 from starloom.operators.relational import sql_over
-from starloom.plans import music
+from starloom.plans import companions, music
 from starloom.plans.events import file_date
 from starloom.session import prepare, scratch_path
 from starloom.sinks.files import (
@@ -146,6 +146,12 @@ def star_preview(spark: SparkSession, d: str, rows: int = 5) -> DataFrame:
     return quality.union_reports(parts)
 
 
+def song_companions(spark, d):
+    """For each song the ten songs most often played in the same sessions, to recommend from."""
+    prepare(spark)
+    return companions.song_companions(_log(spark, d))
+
+
 def play_hash_key_repeats(spark, d):
     """Content-hash play ids shared by several plays, which a key check must catch."""
     prepare(spark)

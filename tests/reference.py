@@ -49,6 +49,11 @@ def _key(row, floats):
     return tuple(("%.4g" % float(v)) if i in floats and v is not None else _norm(v) for i, v in enumerate(row))
 
 
+def _order(row, floats):
+    """Rows with equal keys are told apart by their full numbers, so they pair alike in any order of arrival."""
+    return _key(row, floats), tuple(-math.inf if row[i] is None else float(row[i]) for i in sorted(floats))
+
+
 def _close(a, b) -> bool:
     if a is None or b is None:
         return a is b
@@ -69,8 +74,8 @@ def compare(df, sql: str, tables_dir: str, ignore: tuple[str, ...] = ()) -> list
     got = [tuple(r[i] for i in keep) for r in df.collect()]
     want = [tuple(r[i] for i in keep) for r in rows]
     floats = {j for j in range(len(keep)) if any(isinstance(r[j], float) for r in got + want)}
-    got.sort(key=lambda r: _key(r, floats))
-    want.sort(key=lambda r: _key(r, floats))
+    got.sort(key=lambda r: _order(r, floats))
+    want.sort(key=lambda r: _order(r, floats))
     if len(got) != len(want):
         g = Counter(_key(r, floats) for r in got)
         w = Counter(_key(r, floats) for r in want)
