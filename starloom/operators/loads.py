@@ -1,7 +1,8 @@
 """Load policies: each computes a table's new state from its stored rows and a batch.
 
 Parquet files cannot be updated in place, so a policy returns the new table and the
-caller writes it to a new location. Ties are settled by an explicit ``order`` column
+caller writes it to a new location. :mod:`starloom.sinks.buckets` applies a policy to just
+the buckets of a stored table that hold the batch's keys. Ties are settled by an explicit ``order`` column
 expression (stored rows rank before the batch), never by arrival order of files.
 
 Every policy that keeps one row per key uses a keyed ``min_by``/``max_by`` aggregation,
