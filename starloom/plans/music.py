@@ -56,8 +56,8 @@ def dim_artists(songs: DataFrame) -> DataFrame:
     )
 
 
-def user_snapshots(log: DataFrame) -> DataFrame:
-    """User fields of every play with a user, with the columns that order them."""
+def user_snapshots(log: DataFrame, *keep: str) -> DataFrame:
+    """User fields of every play with a user, with the columns that order them and those in ``keep``."""
     return plays(log).where(has_user()).select(
         user_id_int().alias("user_id"),
         F.col("firstName").alias("first_name"),
@@ -67,6 +67,7 @@ def user_snapshots(log: DataFrame) -> DataFrame:
         "ts",
         "sessionId",
         "itemInSession",
+        *keep,
     )
 
 
