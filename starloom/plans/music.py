@@ -128,6 +128,23 @@ def _play_columns(p: DataFrame, start_time) -> DataFrame:
     )
 
 
+def hourly_plays(log: DataFrame, *keep: str) -> DataFrame:
+    """Plays as the hourly fact has them, with the title, artist and whole seconds to match a song by."""
+    p = plays(log).select(
+        epoch_seconds("ts").alias("start_time"),
+        user_id_int().alias("userid"),
+        "level",
+        F.col("sessionId").alias("sessionid"),
+        "location",
+        F.col("userAgent").alias("user_agent"),
+        "song",
+        "artist",
+        F.round("length", 0).alias("seconds"),
+        *keep,
+    )
+    return p.select(play_hash("sessionid", "start_time").alias("playid"), "*")
+
+
 def fact_hourly(log: DataFrame, songs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Plays left-joined to every catalog row with equal title, artist and rounded duration.
 
@@ -143,35 +160,14 @@ def fact_hourly(log: DataFrame, songs: DataFrame, keep: tuple[str, ...] = ()) ->
         F.col("song_id").alias("songid"),
         F.col("artist_id").alias("artistid"),
     )
-    p = plays(log).select(
-        epoch_seconds("ts").alias("start_time"),
-        user_id_int().alias("userid"),
-        "level",
-        F.col("sessionId").alias("sessionid"),
-        "location",
-        F.col("userAgent").alias("user_agent"),
-        "song",
-        "artist",
-        F.round("length", 0).alias("_len"),
-        *keep,
-    )
+    p = hourly_plays(log, *keep)
     cond = (
         (p["song"] == catalog["_title"])
         & (p["artist"] == catalog["_artist"])
-        & (p["_len"] == catalog["_dur"])
+        & (p["seconds"] == catalog["_dur"])
     )
-    joined = p.join(catalog, cond, "left")
-    return joined.select(
-        play_hash("sessionid", "start_time").alias("playid"),
-        "start_time",
-        "userid",
-        "level",
-        "songid",
-        "artistid",
-        "sessionid",
-        "location",
-        "user_agent",
-        *keep,
+    return p.join(catalog, cond, "left").select(
+        "playid", "start_time", "userid", "level", "songid", "artistid", "sessionid", "location", "user_agent", *keep
     )
 
 
