@@ -4,13 +4,16 @@ The tree's levels are columns, such as domain, language and source. A node's bud
 its children by weight. A child that cannot use its share, because its texts would have to be
 repeated too often, leaves the rest to its siblings; only when a whole branch is exhausted does the
 shortage pass to the branches beside it. Each leaf then reads its texts in seeded epochs: whole
-passes while the budget lasts, and a prefix of the next pass's order for what remains.
+passes while the budget lasts, and a prefix of the next pass's order for what remains. The text at
+which a budget ends is taken or left so that what one leaf misses or has too much is made good by the
+next one in the tree, a sibling first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,14 +61,34 @@ def budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str
     return leaves.join(parent, list(levels)).withColumn("budget", F.round("given").cast("long")).drop("given")
 
 
+def settle_edges(edges: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """The rows of ``edges`` to take, so that all leaves together miss their budgets by half a text at most.
+
+    ``edges`` has a row for each leaf whose budget ends inside a text: the text's ``tokens``, and how
+    many of them the budget would cover (``wanted``). The leaves are few and pass through one task in
+    tree order, which hands the difference on from leaf to leaf.
+    """
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        owed = 0
+        for batch in batches:
+            take = []
+            for tokens, wanted in zip(batch.tokens.tolist(), batch.wanted.tolist()):
+                owed += wanted
+                take.append(2 * owed >= tokens)
+                owed -= tokens * take[-1]
+            yield batch[take]
+
+    return edges.coalesce(1).sortWithinPartitions(*levels).mapInPandas(settle, edges.schema)
+
+
 def mix(docs: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str, ...], float],
         total: int | None = None, max_epochs: int = 4, seed: int = 0) -> DataFrame:
     """Choose texts so that the tokens of each branch follow its weight.
 
     Returns ``(doc_id, *levels, tokens, epoch)``, a row for each time a text is read. Tokens are
     runs without ASCII white space. ``total`` is the size of the mix in tokens, by default that of
-    the input. The last pass over a leaf takes texts in seeded order while they fit the budget, so
-    a leaf falls short by less than one text. NULL levels count as ''. Texts without tokens are
+    the input. The last pass over a leaf takes texts in seeded order until its budget ends; a leaf can
+    be off by one text, and so can the whole mix, but no more. NULL levels count as ''. Texts without tokens are
     left out, as nothing could weigh them. ``doc_id`` must be unique.
     """
     levels = list(levels)
@@ -92,7 +115,9 @@ def mix(docs: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str, ...]
     last = last.join(sums, spot).filter("before < rest")
     inside = last.filter("before + here <= rest")
     inner = Window.partitionBy(*spot).orderBy("turn", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    cut = last.filter("before + here > rest").withColumn("upto", F.sum("tokens").over(inner) + F.col("before")).filter("upto <= rest")
-    columns = ["doc_id", *levels, "tokens", "epoch"]
-    ended = inside.select("*").unionByName(cut.drop("upto")).withColumn("epoch", F.col("passes"))
-    return whole.select(columns).unionByName(ended.select(columns))
+    cut = last.filter("before + here > rest").withColumn("upto", F.sum("tokens").over(inner) + F.col("before"))
+    picked = ["doc_id", *levels, "tokens", F.col("passes").alias("epoch")]
+    edges = cut.filter("upto > rest and upto - tokens <= rest").select(*picked, (F.col("rest") - F.col("upto") + F.col("tokens")).alias("wanted"))
+    edges = settle_edges(stored(edges, "budget-edges"), levels).drop("wanted")
+    return (whole.select("doc_id", *levels, "tokens", "epoch").unionByName(inside.select(picked))
+            .unionByName(cut.filter("upto <= rest").select(picked)).unionByName(edges))

@@ -103,9 +103,9 @@ class ToxicityModel:
         return np.interp(self.trees.raw(self.features(data, bounds)), *self.steps)
 
 
-def learn_lexicon(sample: DataFrame, least: int = 5, ratio: float = 30.0, most: int = 5_000) -> np.ndarray:
+def learn_lexicon(sample: DataFrame, least: int = 5, ratio: float = 30.0) -> np.ndarray:
     """Hashes of words and stems that at least ``least`` toxic texts hold, and ``ratio`` times as many
-    of the toxic texts as of the others; the ``most`` frequent of them."""
+    of the toxic texts as of the others. The sample bounds their number."""
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch.column(1).to_numpy()
@@ -126,15 +126,15 @@ def learn_lexicon(sample: DataFrame, least: int = 5, ratio: float = 30.0, most:
     counts = sample.select("text", "label").mapInArrow(distinct, "term long, bad double, good double")
     found = (counts.groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
              .filter((F.col("bad") >= least) & (F.col("bad") * good >= ratio * bad * (F.col("good") + 1)))
-             .orderBy(F.desc("bad"), "term").limit(most).select("term").collect())
+             .select("term").collect())
     return np.sort(np.array([r[0] for r in found], np.int64).view(np.uint64))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 30_000) -> ToxicityModel:
     """Learn ``labels(doc_id, toxic)`` from about ``sample`` labelled texts. Only texts are inputs.
 
-    One half of the sample gives the lexicon, the other fits the trees, a fifth of it the
-    calibration. Without both labels nothing can be learned, and every text scores 0.
+    One half of the sample gives a lexicon, with which the other fits the trees, a fifth of it the
+    calibration; texts are then scored with a lexicon from the whole sample. Without both labels nothing can be learned, and every text scores 0.
     """
     arrays.small_batches(docs.sparkSession)
     chosen = labelled_sample(docs, labels, "toxic", sample)
@@ -147,7 +147,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 30_000) -> To
     if len(set(label[held])) < 2 or len(set(label[~held])) < 2:
         held[:] = True
     trees = BoostedTrees.fit(features[~held] if not held.all() else features, label[~held] if not held.all() else label)
-    return ToxicityModel(model.lexicon, trees, isotonic(trees.raw(features[held]), label[held]))
+    return ToxicityModel(learn_lexicon(chosen), trees, isotonic(trees.raw(features[held]), label[held]))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:

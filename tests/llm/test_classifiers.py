@@ -20,6 +20,10 @@ def test_held_out_accuracy(spark, job, label, least):
     rows = scores.filter("held_out").join(labels, "doc_id").select("predicted", label, "score").collect()
     assert np.mean([r.predicted == r[label] for r in rows]) >= least
     assert all(0 <= r.score <= 1 for r in rows)
+    # Few texts are toxic, so accuracy alone would pass a model that finds none of them.
+    found = [(r.predicted, r[label]) for r in rows]
+    assert found.count((1, 1)) >= 0.9 * sum(r[label] for r in rows)
+    assert found.count((1, 1)) >= 0.95 * sum(r.predicted for r in rows)
 
 
 def test_without_labels_or_texts(spark):

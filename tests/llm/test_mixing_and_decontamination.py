@@ -29,12 +29,21 @@ def test_epochs_and_prefix(spark):
                                  "doc_id long, text string, s string")
     rows = mixing.mix(docs, ["s"], {("",): 3.0}, total=1200).collect()
     tokens = {k: sum(r.tokens for r in rows if r.s == k) for k in ("", "s")}
-    assert 895 <= tokens[""] <= 900 and 295 <= tokens["s"] <= 300
+    # A leaf is off by a text of at most five words, and all leaves together by half of one.
+    assert abs(tokens[""] - 900) <= 5 and abs(tokens["s"] - 300) <= 5 and abs(sum(tokens.values()) - 1200) <= 2.5
     assert len({(r.doc_id, r.epoch) for r in rows}) == len(rows)
     assert rows and not {900, 901} & {r.doc_id for r in rows}
     assert mixing.mix(docs.limit(0), ["s"], {}).count() == 0
 
 
+def test_what_one_leaf_cannot_use_goes_to_the_next(spark):
+    """One long text in each leaf, with a budget that covers less than half of it."""
+    docs = spark.createDataFrame([(k, "w " * (90 + k), f"d{k // 4}", f"s{k}") for k in range(20)], "doc_id long, text string, d string, s string")
+    rows = mixing.mix(docs, ["d", "s"], {}, total=700).collect()
+    assert abs(sum(r.tokens for r in rows) - 700) <= 55
+    assert len({r.d for r in rows}) >= 4
+
+
 def test_contamination_by_definition(spark):
     items = ["A b c d e f g h i j k l m n", "short one", "x x x", None, "", "É é! A1"]
     texts = ["z a B c d e f g h i j k l m z", "Short, ONE short one", "x x x x x y", None, "", "é é a1 É é a1 É é", "one short " * 30]
