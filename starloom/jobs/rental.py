@@ -12,6 +12,7 @@ from starloom.operators.keys import continue_sequence
 from starloom.operators import layout
 from starloom.plans import rental
 from starloom.session import prepare, scratch_path
+from starloom.sinks.files import load_replace, read_current
 from starloom.sources.tables import Tables
 
 
@@ -120,6 +121,18 @@ def report_staff(spark, d):
     return rental.report_staff(_t(spark, d).stores)
 
 
+def sales_subtotals(spark, d):
+    """Rental revenue by month and customer's city with all subtotals up to the grand total."""
+    t = _t(spark, d)
+    return rental.sales_subtotals(t.payments, t.patrons)
+
+
+def search_films(films: DataFrame, phrases: DataFrame, out: str) -> DataFrame:
+    """Store the search terms of ``films`` at ``out`` and answer ``phrases`` from them."""
+    load_replace(rental.film_search_terms(films), out)
+    return rental.search_phrases(read_current(films.sparkSession, out), phrases)
+
+
 def film_search_terms(spark, d):
     """Search terms with word positions from film titles and descriptions."""
     return rental.film_search_terms(_t(spark, d).films)

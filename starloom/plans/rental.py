@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.aggregates import group_concat, percent_change
@@ -400,8 +400,7 @@ SEARCH_STOP_WORDS = ["a", "an", "and", "about", "in", "near", "of", "the", "to"]
 
 def film_search_terms(films: DataFrame, stop_words: list[str] = SEARCH_STOP_WORDS) -> DataFrame:
     """Search terms with 1-based word positions from title and description, no stemming."""
-    text = F.lower(F.concat_ws(" ", "title", "description"))
-    words = films.select("film_id", F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0).alias("_w"))
+    words = films.select("film_id", phrase_words(F.concat_ws(" ", "title", "description")).alias("_w"))
     exploded = words.select("film_id", F.posexplode("_w").alias("_pos", "term"))
     kept = exploded.where(~F.col("term").isin(stop_words))
     return kept.groupBy("film_id", "term").agg(
@@ -409,6 +408,52 @@ def film_search_terms(films: DataFrame, stop_words: list[str] = SEARCH_STOP_WORD
     )
 
 
+def phrase_words(text: Column) -> Column:
+    """The words of a text in lower case, in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+
+
+def search_phrases(terms: DataFrame, phrases: DataFrame, stop_words: list[str] = SEARCH_STOP_WORDS) -> DataFrame:
+    """Films that hold each ``phrase``, found in the terms of :func:`film_search_terms` alone, best first.
+
+    A phrase matches where its words stand in the same order and at the same distances; in place of
+    a stop word any word may stand. Each word says where the phrase would begin if it matched there,
+    so a match is a beginning that all words agree on. ``hits`` counts matches, ``first_position``
+    is where the first one's first word stands, and films with equal hits and position share a rank.
+    Phrases of stop words only match nothing.
+    """
+    words = phrases.select("phrase").distinct().select("phrase", F.posexplode(phrase_words(F.col("phrase"))).alias("at", "term"))
+    words = words.where(~F.col("term").isin(stop_words))
+    shape = words.groupBy("phrase").agg(F.count("*").alias("words"), F.min("at").alias("first"))
+    spots = terms.join(words, "term").select("phrase", "film_id", "at", F.explode("positions").alias("position"))
+    agreed = spots.groupBy("phrase", "film_id", (F.col("position") - F.col("at")).alias("begin")).agg(F.count("*").alias("found"))
+    hits = agreed.join(shape, "phrase").where("found = words").groupBy("phrase", "film_id").agg(
+        F.count("*").alias("hits"), F.min(F.col("begin") + F.col("first")).cast("int").alias("first_position"))
+    best = Window.partitionBy("phrase").orderBy(F.desc("hits"), "first_position")
+    return hits.withColumn("rank", F.rank().over(best))
+
+
+# ---------------------------------------------------------------- subtotals
+
+
+def sales_subtotals(payments: DataFrame, patrons: DataFrame) -> DataFrame:
+    """Revenue, payments and paying customers by time (all, year, month) and place (all, country, city).
+
+    Every level of time is combined with every level of place in one pass. Columns that a row sums
+    over are NULL. Payments are first added up for each customer and month, so the nine levels are
+    worked out from far fewer rows. Payments of unknown customers are left out.
+    """
+    homes = patrons.select("customer_id", "country", "city")
+    paid = unique_payments(payments).select(
+        "customer_id", "amount", F.year("payment_date").alias("year"), F.month("payment_date").alias("month"))
+    slim = paid.groupBy("customer_id", "year", "month").agg(F.sum("amount").alias("amount"), F.count("*").alias("payments"))
+    levels = [time + place for time in ([], ["year"], ["year", "month"]) for place in ([], ["country"], ["country", "city"])]
+    sets = [[F.col(c) for c in level] for level in levels]
+    return slim.join(homes, "customer_id").groupingSets(sets, "year", "month", "country", "city").agg(
+        F.sum("amount").cast("decimal(25,2)").alias("revenue"), F.sum("payments").alias("payments"),
+        F.count_distinct("customer_id").alias("customers"))
+
+
 # ---------------------------------------------------------------- declared domains
 
 RATINGS = ["G", "PG", "PG-13", "R", "NC-17"]
