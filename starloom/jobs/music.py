@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 from starloom.functions.time import date_parts, epoch_millis
 from starloom.operators import quality
 from starloom.operators.relational import sql_over
-from starloom.plans import companions, music
+from starloom.plans import companions, listening, music
 from starloom.plans.events import file_date
 from starloom.session import prepare, scratch_path
 from starloom.sinks.files import (
@@ -117,6 +117,18 @@ def listener_retention(spark, d):
     return music.listener_retention(_log(spark, d))
 
 
+def song_feedback(spark, d):
+    """How listeners judge each song, reactions credited to the song that was playing."""
+    prepare(spark)
+    return listening.song_feedback(_log(spark, d))
+
+
+def level_change_effect(spark, d):
+    """How much a user listens before and after each move between the free and the paid level."""
+    prepare(spark)
+    return listening.level_change_effect(_log(spark, d))
+
+
 def unmatched_play_candidates(spark, d):
     """The nearest catalog song for each play that the exact match leaves without one."""
     prepare(spark)
