@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators import quality
 from starloom.operators.keys import continue_sequence
 from starloom.operators import layout
-from starloom.plans import rental
+from starloom.plans import occupancy, rental, rental_star
 from starloom.session import prepare, scratch_path
 from starloom.sinks.files import load_replace, read_current
 from starloom.sources.tables import Tables
@@ -127,6 +127,38 @@ def sales_subtotals(spark, d):
     return rental.sales_subtotals(t.payments, t.patrons)
 
 
+def film_peak_demand(spark, d):
+    """The most copies of each film ever out at the same time, per store."""
+    t = _t(spark, d)
+    return occupancy.film_peak_demand(t.inventory, t.rentals)
+
+
+def rental_star_load(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Scheduled load of the sales star: the fact, its four dimensions and a report of all checks.
+
+    Every table is replaced, so a rerun over the same tables changes nothing. The run fails, after
+    the report is written, when a table is empty or a key repeats. Sales that name an unknown
+    customer, film or store are reported and kept. Returns the fact.
+    """
+    t = _t(spark, d)
+    out = out or scratch_path(spark, "rental-star")
+    load_replace(rental_star.fact_sales(t.payments, t.rentals, t.inventory), f"{out}/sales")
+    fact = read_current(spark, f"{out}/sales")
+    made = {
+        "date": rental_star.dim_date(fact),
+        "customer": rental_star.dim_customer(t.patrons),
+        "film": rental_star.dim_film(t.films),
+        "store": rental_star.dim_store(t.stores),
+    }
+    for name, rows in made.items():
+        load_replace(rows, f"{out}/{name}")
+    dimensions = {name: read_current(spark, f"{out}/{name}") for name in made}
+    load_replace(rental_star.report_orphans(fact, dimensions), f"{out}/orphans")
+    load_replace(rental_star.check_tables(fact, dimensions), f"{out}/checks")
+    quality.raise_on_failure(read_current(spark, f"{out}/checks"))
+    return fact
+
+
 def search_films(films: DataFrame, phrases: DataFrame, out: str) -> DataFrame:
     """Store the search terms of ``films`` at ``out`` and answer ``phrases`` from them."""
     load_replace(rental.film_search_terms(films), out)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.text import blanks_to_null
 from starloom.operators import quality
+from starloom.operators.profile import profile_columns
 from starloom.plans import usage
 from starloom.session import prepare, scratch_path
 from starloom.sinks.files import load_replace, read_current
@@ -29,6 +30,12 @@ def check_types(spark, d):
     )
 
 
+def input_profile(spark, d, tables=("song_records", "listen_log", "usage_estimates", "county_dictionary")):
+    """Gaps, distinct values and text width of every column of the raw inputs."""
+    t = _t(spark, d)
+    return quality.union_reports([profile_columns(getattr(t, name), name) for name in tables])
+
+
 def check_unique_key(spark, d):
     """Uniqueness of the snowflake's dimension keys, as the raw inputs would load them."""
     t = _t(spark, d)
