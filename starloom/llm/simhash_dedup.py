@@ -7,12 +7,16 @@ to the other side. Over all 64 bits, distances crowd round 32 and almost everyth
 boundary. The trees therefore look at one block of bits each: of ``blocks`` blocks, one holds at
 most ``max_bits // blocks`` of the differing bits, so some tree brings every pair together. The
 whole fingerprints are then compared.
+
+The trees are fitted on a sample of fixed size, so with more data their leaves fill up. The rows sent
+to each leaf are therefore counted first, and a crowded leaf is cut into parts that meet in pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -64,16 +68,12 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tree:
-    """Splits over the bits of ``mask``: points at distance ``near`` or less go to the first branch.
-
-    A leaf says into how many parts its points are dealt.
-    """
+    """Splits over the bits of ``mask``: points at distance ``near`` or less go to the first branch."""
 
     mask: int
     point: int = 0
     near: int = 0
     branches: tuple["Tree", "Tree"] | None = None
-    parts: int = 1
 
 
 def grow(sample: np.ndarray, mask: int, weight: float, leaf: int) -> Tree:
@@ -90,17 +90,17 @@ def grow(sample: np.ndarray, mask: int, weight: float, leaf: int) -> Tree:
         if best:
             _, point, near, first = best
             return Tree(mask, point, near, (grow(sample[first], mask, weight, leaf), grow(sample[~first], mask, weight, leaf)))
-    return Tree(mask, parts=max(1, round(size / leaf / 4)))
+    return Tree(mask)
 
 
-def visit(tree: Tree, points: np.ndarray, radius: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """``(leaf, parts, rows, at home)`` for each leaf that may hold a partner within ``radius``."""
+def visit(tree: Tree, points: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(leaf, rows, at home)`` for each leaf that may hold a partner within ``radius``."""
     leaf, work = 0, [(tree, np.arange(len(points)), np.ones(len(points), bool))]
     while work:
         node, rows, home = work.pop()
         if node.branches is None:
             if len(rows):
-                yield leaf, node.parts, rows, home
+                yield leaf, rows, home
             leaf += 1
             continue
         away = np.bitwise_count((points[rows] ^ np.uint64(node.point)) & np.uint64(node.mask)).astype(np.int16)
@@ -110,29 +110,46 @@ def visit(tree: Tree, points: np.ndarray, radius: int) -> Iterator[tuple[int, in
 
 
 def close_links(points: np.ndarray, home: np.ndarray, max_bits: int) -> np.ndarray:
-    """For each point the first point it hangs together with over links of at most ``max_bits`` bits."""
-    own = np.flatnonzero(home)
-    a, b = [], []
-    step = max(1, 4_000_000 // max(1, len(points)))
-    for k in range(0, len(own), step):
-        rows = own[k:k + step]
-        x, y = np.nonzero(np.bitwise_count(points[rows, None] ^ points) <= max_bits)
-        a.append(rows[x])
-        b.append(y)
-        if sum(map(len, a)) > 4_000_000:
-            root = local_components(len(points), np.concatenate(a), np.concatenate(b))
-            a, b = [np.arange(len(points))], [root]
-    return local_components(len(points), np.concatenate(a), np.concatenate(b)) if a else np.arange(len(points))
+    """For each point the first point it hangs together with over links of at most ``max_bits`` bits.
+
+    Links have a point at ``home`` on one side. Cut into one block more than bits may differ, two
+    linked points agree in some block, so only points that do are compared.
+    """
+    own, root = np.flatnonzero(home), np.arange(len(points))
+    edges = np.linspace(0, 64, max_bits + 2).astype(int)
+    for low, high in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        block = (points >> np.uint64(low)) & np.uint64((1 << (high - low)) - 1)
+        order = np.argsort(block, kind="stable")
+        first, last = (np.searchsorted(block[order], block[own], side) for side in ("left", "right"))
+        ends = np.cumsum(last - first)
+        done = 0
+        while done < len(own):
+            start = ends[done - 1] if done else 0
+            upto = max(done + 1, int(np.searchsorted(ends, start + 4_000_000, "right")))
+            size = (last - first)[done:upto]
+            x = np.repeat(own[done:upto], size)
+            y = order[np.arange(size.sum()) + np.repeat(last[done:upto] - ends[done:upto] + start, size)]
+            near = np.bitwise_count(points[x] ^ points[y]) <= max_bits
+            root = local_components(len(points), np.r_[np.arange(len(points)), x[near]], np.r_[root, y[near]])
+            done = upto
+    return root
+
+
+def deal(points: np.ndarray, parts: int) -> np.ndarray:
+    """A part for each point, even among points that share many bits."""
+    mixed = (points ^ (points >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4, blocks: int = 3,
-                          sample: int = 20_000, leaf: int = 2_000) -> DataFrame:
+                          sample: int = 20_000, leaf: int = 2_000, crowd: int = 200_000) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``: texts linked by fingerprints at most ``max_bits`` apart.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links, the text's own included.
     NULL, empty and blank texts have fingerprint 0 and are linked like any other. Equal
     fingerprints are compared once, however many texts bear them. The trees are fitted on about
-    ``sample`` fingerprints and hold all of them. ``doc_id`` must be unique.
+    ``sample`` fingerprints and hold all of them. A leaf to which more than ``crowd`` are sent is cut
+    into parts, and each pair of parts is compared in a task of its own. ``doc_id`` must be unique.
     """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     unique = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc")), "unique-fingerprints")
@@ -144,17 +161,32 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
     trees = [grow(seen, (1 << int(b)) - (1 << int(a)), 1 / share, leaf) for a, b in zip(edges, edges[1:])]
     radius = max_bits // blocks
 
+    def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = batch.column(0).to_numpy().view(np.uint64)
+            sent = [(number, leaf_, len(rows)) for number, tree in enumerate(trees) for leaf_, rows, _ in visit(tree, points, radius)]
+            columns = np.array(sent, np.int64).reshape(-1, 3).T
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["tree", "leaf", "n"])
+
+    spread = unique.repartition(count // 50_000 + 1, "fingerprint")
+    crowded = spread.select("fingerprint").mapInArrow(count_rows, "tree long, leaf long, n long").groupBy("tree", "leaf").agg(
+        F.sum("n").alias("n")).filter(F.col("n") > crowd).collect()
+    parts_of = {(r.tree, r.leaf): -(-r.n // crowd) for r in crowded}
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points, docs_ = (batch.column(i).to_numpy() for i in (0, 1))
             for number, tree in enumerate(trees):
-                for leaf_, parts, rows, home in visit(tree, points.view(np.uint64), radius):
-                    deal = points[rows] % parts
-                    for part in range(parts):
+                for leaf_, rows, home in visit(tree, points.view(np.uint64), radius):
+                    parts = parts_of.get((number, leaf_), 1)
+                    part = deal(points[rows].view(np.uint64), parts)
+                    for own, other in product(range(parts), repeat=2):
+                        asks = home & (part == own)
+                        met = np.flatnonzero(asks | (part == other))
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(rows), number, np.int32)), pa.array(np.full(len(rows), leaf_, np.int32)),
-                             pa.array(np.full(len(rows), part, np.int32)), pa.array(points[rows]), pa.array(docs_[rows]),
-                             pa.array(home & (deal == part))], ["tree", "leaf", "part", "fingerprint", "doc", "home"])
+                            [pa.array(np.full(len(met), v, np.int32)) for v in (number, leaf_, own, other)]
+                            + [pa.array(points[rows[met]]), pa.array(docs_[rows[met]]), pa.array(asks[met])],
+                            ["tree", "leaf", "own", "other", "fingerprint", "doc", "home"])
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("doc")
@@ -163,8 +195,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
         own = np.flatnonzero(root != np.arange(len(root)))
         return pd.DataFrame({"a": names[own], "b": names[root[own]]})
 
-    links = (unique.mapInArrow(route, "tree int, leaf int, part int, fingerprint long, doc long, home boolean")
-             .groupBy("tree", "leaf", "part").applyInPandas(link, "a long, b long"))
+    links = (spread.mapInArrow(route, "tree int, leaf int, own int, other int, fingerprint long, doc long, home boolean")
+             .groupBy("tree", "leaf", "own", "other").applyInPandas(link, "a long, b long"))
     groups = connected_components(links)
     named = unique.join(groups, F.col("doc") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "doc").alias("component_id"))

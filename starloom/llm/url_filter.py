@@ -70,46 +70,59 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
     }
 
 
-def suffix_rates(labelled: DataFrame) -> DataFrame:
-    """``(suffix, suffix_rate)``: the smoothed share of blocked URLs under each last host label."""
-    return labelled.groupBy(url_suffix(F.col("host")).alias("suffix")).agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_rate"))
+def with_suffix_rates(urls: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Add ``suffix_rate``: the smoothed share of blocked URLs under each URL's last host label.
+
+    The labelled URLs are cut into two halves by hash and each URL sees the half it is not in, so
+    its own label never enters its rate.
+    """
+    half = F.pmod(F.xxhash64("url"), F.lit(2))
+    rates = labelled.groupBy(url_suffix(F.col("host")).alias("suffix"), (1 - half).alias("half")).agg(
+        ((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_rate"))
+    return (urls.withColumns({"suffix": url_suffix(F.col("host")), "half": half})
+            .join(small_side(stored(rates, "suffix-rates")), ["suffix", "half"], "left")
+            .withColumn("suffix_rate", F.coalesce("suffix_rate", F.lit(0.5))))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, unwanted: Sequence[str] = UNWANTED, sample: int = 20_000,
-               trees: int = 10, depth: int = 3) -> DataFrame:
+               trees: int = 10, depth: int = 3, labelled: DataFrame | None = None) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages(page_id, url)``.
 
     The verdict is that of the longest fitting rule. Where none fits, gradient-boosted trees
-    decide. They learn from about ``sample`` URLs, labelled by whether the host holds a word of
-    ``unwanted``, and see only the URL's spelling, so they also judge hosts that hold none. Without
-    both kinds of label there is nothing to learn and such URLs are allowed, as are URLs without a
-    host. ``page_id`` must be unique.
+    decide. They learn from about ``sample`` URLs of ``labelled(url, blocked)``; rows with a NULL
+    in either column are not used. Without that table the pages themselves are labelled by whether
+    the host holds a word of ``unwanted``. The trees see only a URL's spelling, so they also judge
+    hosts that hold none. Without both kinds of label there is nothing to learn and such URLs are
+    allowed, as are URLs without a host. ``page_id`` must be unique.
     """
     host, path = url_parts(F.col("url"))
     pages = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     ruled = match_rules(pages, rules)
     features = lexical_features(F.col("url"), F.col("host"), F.col("path"))
-    seen = pages.select("*", F.col("host").rlike("|".join(unwanted)).cast("double").alias("label")).filter("host != ''")
+    if labelled is None:
+        seen = pages.select("url", "host", "path", F.col("host").rlike("|".join(unwanted)).cast("double").alias("label"),
+                            F.xxhash64("url", "page_id").alias("draw"))
+    else:
+        seen = labelled.select("url", host.alias("host"), path.alias("path"), F.col("blocked").cast("double").alias("label"),
+                               F.xxhash64(*labelled.columns).alias("draw"))
+    seen = seen.filter("host != '' AND label IS NOT NULL")
     kinds = {r.label: r["count"] for r in seen.groupBy("label").count().collect()}
     verdict = F.lit("allow")
     judged = pages
     if len(kinds) == 2:
         # Each label gives half of the sample, as far as it has rows.
-        share = F.lit(0.0)
+        share, weight = F.lit(0.0), F.lit(0.0)
         for label, rows in kinds.items():
             share = F.when(F.col("label") == label, F.lit(min(1.0, sample / 2 / rows))).otherwise(share)
-        chosen = seen.filter(F.pmod(F.xxhash64("url", "page_id"), F.lit(1_000_000)) < share * 1_000_000)
-        weight = F.lit(0.0)
-        for label, rows in kinds.items():
             weight = F.when(F.col("label") == label, F.lit(max(1.0, rows / (sample / 2)))).otherwise(weight)
-        rates = small_side(stored(suffix_rates(seen), "suffix-rates"))
-        rated = lambda urls: urls.withColumn("suffix", url_suffix(F.col("host"))).join(rates, "suffix", "left")
-        features["suffix_rate"] = F.coalesce("suffix_rate", F.lit(0.0))
+        chosen = seen.filter(F.pmod("draw", F.lit(1_000_000)) < share * 1_000_000)
+        features["suffix_rate"] = F.col("suffix_rate")
+        columns = [c.alias(n) for n, c in features.items()]
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        learn = assembler.transform(rated(chosen).select("label", weight.alias("weight"), *(c.alias(n) for n, c in features.items())))
+        learn = assembler.transform(with_suffix_rates(chosen, seen).select("label", weight.alias("weight"), *columns))
         model = GBTClassifier(maxIter=trees, maxDepth=depth, weightCol="weight", seed=1).fit(
             learn.select("label", "weight", "features").coalesce(2))
-        judged = model.transform(assembler.transform(rated(pages).select(*pages.columns, *(c.alias(n) for n, c in features.items()))))
+        judged = model.transform(assembler.transform(with_suffix_rates(pages, seen).select(*pages.columns, *columns)))
         verdict = F.when((F.col("prediction") == 1) & (F.col("host") != ""), "block").otherwise("allow")
     return (judged.select("page_id", "host", "path", verdict.alias("judged")).join(ruled, "page_id", "left")
             .select("page_id", "host", "path", "rule", F.coalesce("ruling", "judged").alias("verdict")))

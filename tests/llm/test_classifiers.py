@@ -84,3 +84,18 @@ def test_url_suffixes_all_count(spark):
     rows = url_filter.judge_urls(pages, rules).collect()
     assert len(rows) == len(hosts)
     assert {(r.host, r.verdict) for r in rows if r.host < "m" or r.host > "n"} == {("poker.xaa", "block"), ("joker.yaa", "allow")}
+
+
+def test_url_verdicts_learned_from_labelled_urls(spark):
+    """Made-up URLs: deep paths with parameters are blocked, and no host holds an unwanted word."""
+    rng = np.random.default_rng(3)
+    def url(bad):
+        host = f"https://{rng.choice(['paper', 'garden', 'music'])}{rng.integers(100)}.example.org/"
+        return host + ("a/b/c/d?x=1&y=2&z=%d" if bad else "story-%d") % rng.integers(10_000)
+    known = [(url(k % 2), bool(k % 2)) for k in range(400)] + [(None, True), (url(1), None)]
+    labelled = spark.createDataFrame(known, "url string, blocked boolean")
+    pages = spark.createDataFrame([(k, url(k % 3 == 0)) for k in range(90)], "page_id long, url string")
+    rules = spark.createDataFrame([], "host string, path string, verdict string")
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules, labelled=labelled).collect()}
+    assert verdicts == {k: "allow" if k % 3 else "block" for k in range(90)}
+    assert {r.verdict for r in url_filter.judge_urls(pages, rules).collect()} == {"allow"}

@@ -24,8 +24,8 @@ def test_fingerprint_by_definition():
         assert simhash_dedup.fingerprint(text.encode()) == want
 
 
-@pytest.mark.parametrize("leaf", [2_000, 10])
-def test_simhash_groups(spark, leaf):
+@pytest.mark.parametrize("leaf, crowd", [(2_000, 200_000), (10, 200_000), (2_000, 40), (10, 15)])
+def test_simhash_groups(spark, leaf, crowd):
     rng = random.Random(1)
     base = [[str(rng.randrange(900)) for _ in range(rng.randint(3, 150))] for _ in range(40)]
     texts = [None, "", "  "]
@@ -35,12 +35,30 @@ def test_simhash_groups(spark, leaf):
             words[rng.randrange(len(words))] = "changed"
         texts.append(" ".join(words))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = simhash_dedup.near_duplicate_groups(docs, leaf=leaf).orderBy("doc_id").collect()
+    rows = simhash_dedup.near_duplicate_groups(docs, leaf=leaf, crowd=crowd).orderBy("doc_id").collect()
     prints = np.array([simhash_dedup.fingerprint((t or "").encode()) for t in texts], np.uint64)
     assert [r.fingerprint for r in rows] == prints.view(np.int64).tolist()
     assert [r.component_id for r in rows] == groups(range(len(texts)), np.bitwise_count(prints[:, None] ^ prints) <= 4)
 
 
+def test_links_among_many_close_fingerprints():
+    """Points a few bits round made-up centres, of which some only visit."""
+    rng = np.random.default_rng(4)
+    points = rng.integers(0, 2**63, 60, np.uint64).repeat(20)
+    for _ in range(3):
+        points ^= np.uint64(1) << rng.integers(0, 64, len(points), np.uint64)
+    home = rng.random(len(points)) < 0.7
+    linked = (np.bitwise_count(points[:, None] ^ points) <= 4) & (home[:, None] | home)
+    assert simhash_dedup.close_links(points, home, 4).tolist() == groups(range(len(points)), linked)
+
+
+def test_points_of_one_leaf_are_dealt_evenly():
+    """They share the low bits that their tree looks at, or the high ones."""
+    for shift in (0, 21, 42):
+        points = np.arange(16_000, dtype=np.uint64) << np.uint64(shift)
+        assert np.bincount(simhash_dedup.deal(points, 8), minlength=8).max() < 2_400
+
+
 @pytest.mark.parametrize("bucket", [4_000, 20])
 def test_embedding_links(spark, bucket):
     """Made-up vectors: clusters, equal ones, opposite ones, other lengths and unusable ones."""
