@@ -511,10 +511,12 @@ def store_query_first(log: DataFrame, name: str, out: str) -> DataFrame:
 
     Rows are rebalanced on the partition key (rows of a key stay together unless one key is
     large enough to be split across tasks) and sorted on partition and clustering keys within
-    files, so a lookup reads few row groups.
+    files, and the partition key has Bloom filters, so a lookup reads few row groups and none
+    for an absent key.
     """
     build, part, clust = QUERY_FIRST[name]
-    load_replace(build(log).hint("rebalance", *part).sortWithinPartitions(*part, *clust), f"{out}/{name}")
+    rows = build(log).hint("rebalance", *part).sortWithinPartitions(*part, *clust)
+    load_replace(rows, f"{out}/{name}", lookup_keys=part)
     return read_current(log.sparkSession, f"{out}/{name}")
 
 

@@ -24,7 +24,19 @@ def table_versions(spark: SparkSession, root: str, complete: bool = True) -> lis
     return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and n.split("=", 1)[1].isdigit())
 
 
-def load_replace(df: DataFrame, root: str, replace: bool = True, partition_by: list[str] | None = None) -> str:
+def key_filters(keys: list[str]) -> dict[str, str]:
+    """Parquet options that store a Bloom filter per row group for each column of ``keys``.
+
+    A lookup of one key then skips row groups that don't hold it, also where the keys lie scattered
+    over all files. Parquet leaves a filter out where a dictionary of all values answers the same, and
+    sizes each by the number of its values.
+    """
+    return {f"parquet.bloom.filter.enabled#{k}": "true" for k in keys} | {"parquet.bloom.filter.adaptive.enabled": "true"}
+
+
+def load_replace(
+    df: DataFrame, root: str, replace: bool = True, partition_by: list[str] | None = None, lookup_keys: list[str] | None = None
+) -> str:
     """Load a stored table at ``root``: replace its rows, or append to them.
 
     Replacing writes the rows as a new version folder; appending adds them to the
@@ -33,6 +45,7 @@ def load_replace(df: DataFrame, root: str, replace: bool = True, partition_by: l
 
     With ``partition_by`` there is one folder per value, and rows are first rebalanced on those
     columns, so files come out at a sensible size instead of one tiny file per task and folder.
+    Tables read by single keys name them in ``lookup_keys`` (see :func:`key_filters`).
     """
     spark = df.sparkSession
     versions = table_versions(spark, root)
@@ -43,10 +56,11 @@ def load_replace(df: DataFrame, root: str, replace: bool = True, partition_by: l
     else:
         target = f"{root.rstrip('/')}/version={versions[-1]}"
         mode = "append"
+    options = key_filters(lookup_keys) if lookup_keys else {}
     if partition_by:
-        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(target)
+        df.hint("rebalance", *partition_by).write.mode(mode).options(**options).partitionBy(*partition_by).parquet(target)
     else:
-        df.write.mode(mode).parquet(target)
+        df.write.mode(mode).options(**options).parquet(target)
     return target
 
 
