@@ -7,13 +7,16 @@ filtered dimension is small, and adaptive execution broadcasts it once measured.
 date dimension has one row per calendar day and is stored as its own table, so its size
 estimate is that of the calendar, however large the orders it came from; it is
 broadcast after a size check.
+
+A fact stored by month (:func:`store_by_month`) is also joined to the calendar on the month, so the
+months that a calendar filter leaves decide at run time which folders are read.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.broadcast import small_side
@@ -22,6 +25,9 @@ from starloom.session import scratch_path
 from starloom.sinks.files import load_replace, read_current
 from starloom.sources.files import load_delimited_gzip
 
+#: Partition column of a fact stored by month.
+ORDER_MONTH = "lo_ordermonth"
+
 #: The benchmark's files hold these columns, in this order, without a header.
 TABLE_SCHEMAS = {
     "lineorder": """
@@ -66,19 +72,36 @@ def store_calendar(dates: DataFrame, root: str, col: str = "date") -> DataFrame:
     return read_current(dates.sparkSession, root)
 
 
+def store_by_month(lineorder: DataFrame, root: str) -> DataFrame:
+    """Store the fact with a folder per order month (yyyyMM) and return it as stored."""
+    month = F.floor(F.col("lo_orderdate") / 100).cast("int")
+    load_replace(lineorder.withColumn(ORDER_MONTH, month), root, partition_by=[ORDER_MONTH])
+    return read_current(lineorder.sparkSession, root)
+
+
 def _dates(dwdate: DataFrame) -> DataFrame:
     return small_side(dwdate)
 
 
+def _month(lineorder: DataFrame) -> list[str]:
+    """The month column of a fact stored by month."""
+    return [ORDER_MONTH] if ORDER_MONTH in lineorder.columns else []
+
+
+def _on_date(lo: DataFrame, d: DataFrame) -> Column:
+    same = lo["lo_orderdate"] == d["d_datekey"]
+    return same & (lo[ORDER_MONTH] == d["d_yearmonthnum"]) if _month(lo) else same
+
+
 def discount_revenue(
     lineorder: DataFrame, dwdate: DataFrame, year: int = 1997, discount: tuple[int, int] = (1, 3), max_quantity: int = 24
 ) -> DataFrame:
     """Revenue gained from discounts: one row, NULL when nothing qualifies."""
     lo = lineorder.where(
         F.col("lo_discount").between(*discount) & (F.col("lo_quantity") < max_quantity)
-    ).select("lo_orderdate", "lo_extendedprice", "lo_discount")
-    d = _dates(dwdate.where(F.col("d_year") == year).select("d_datekey"))
-    j = lo.join(d, lo["lo_orderdate"] == d["d_datekey"])
+    ).select("lo_orderdate", "lo_extendedprice", "lo_discount", *_month(lineorder))
+    d = _dates(dwdate.where(F.col("d_year") == year).select("d_datekey", "d_yearmonthnum"))
+    j = lo.join(d, _on_date(lo, d))
     return j.agg(F.sum(F.col("lo_extendedprice") * F.col("lo_discount")).cast("bigint").alias("revenue"))
 
 
@@ -108,10 +131,10 @@ def city_drilldown(
     """Revenue by customer city, supplier city and year for given cities in one month."""
     c = customer.where(F.col("c_city").isin(cities)).select("c_custkey", "c_city")
     s = supplier.where(F.col("s_city").isin(cities)).select("s_suppkey", "s_city")
-    d = _dates(dwdate.where(F.col("d_yearmonth") == yearmonth).select("d_datekey", "d_year"))
-    lo = lineorder.select("lo_custkey", "lo_suppkey", "lo_orderdate", "lo_revenue")
+    d = _dates(dwdate.where(F.col("d_yearmonth") == yearmonth).select("d_datekey", "d_year", "d_yearmonthnum"))
+    lo = lineorder.select("lo_custkey", "lo_suppkey", "lo_orderdate", "lo_revenue", *_month(lineorder))
     j = (
-        lo.join(d, lo["lo_orderdate"] == d["d_datekey"])
+        lo.join(d, _on_date(lo, d))
         .join(c, lo["lo_custkey"] == c["c_custkey"])
         .join(s, lo["lo_suppkey"] == s["s_suppkey"])
     )
