@@ -227,6 +227,14 @@ def sorted_layout_write(spark: SparkSession, d: str, files: int | None = None) -
     return spark.read.parquet(path)
 
 
+def clustered_layout_write(spark: SparkSession, d: str, files: int | None = None) -> DataFrame:
+    """Store rentals clustered by date, customer and copy at once; return the table read back."""
+    t = _t(spark, d)
+    path = scratch_path(spark, "rentals-clustered")
+    layout.write_clustered(t.rentals, path, ["rental_date", "customer_id", "inventory_id"], files)
+    return spark.read.parquet(path)
+
+
 def month_end_rentals_out(spark, d):
     """Copies out on rental and overdue at the end of each month, per store."""
     t = _t(spark, d)

@@ -3,10 +3,12 @@ and namespaces of declared tables."""
 
 from __future__ import annotations
 
+import math
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.session import scratch_path
@@ -59,6 +61,48 @@ def write_range_sorted(df: DataFrame, path: str, key: str, files: int | None = N
     df.repartitionByRange(n, F.col(key)).sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
 
 
+def _as_number(df: DataFrame, c: str) -> Column:
+    kind = dict(df.dtypes)[c]
+    if kind in ("timestamp", "timestamp_ntz", "date"):
+        return F.col(c).cast("timestamp").cast("double")
+    if kind == "string":
+        raise ValueError(f"{c} is text; rows are clustered by numbers, dates and times")
+    return F.col(c).cast("double")
+
+
+def along_curve(df: DataFrame, keys: list[str], name: str, bits: int = 8) -> DataFrame:
+    """Add ``name``: each row's place on a curve through all ``keys``, on which near places are alike in every key.
+
+    A key's values are cut into up to ``2 ** bits`` slices of about equal size, found in one pass, and
+    the slice numbers' bits are interleaved, the highest first. NULL counts as the greatest value.
+    """
+    bits = min(bits, 62 // len(keys))
+    numbers = [f"_{name}_{i}" for i in range(len(keys))]
+    df = df.withColumns({n: _as_number(df, c) for n, c in zip(numbers, keys)})
+    cuts = df.approxQuantile(numbers, [k / 2**bits for k in range(1, 2**bits)], 2.0**-bits / 4)
+    place = F.lit(0).cast("long")
+    for i, (number, inner) in enumerate(zip(numbers, cuts)):
+        splits = [-math.inf, *sorted(set(inner) or {0.0}), math.inf]
+        cut = Bucketizer(splits=splits, inputCol=number, outputCol=f"{number}_slice", handleInvalid="keep")
+        df = cut.transform(df.withColumn(number, F.coalesce(number, F.lit(math.nan)))).drop(number)
+        # Keys with few values have few slices, which are spread over the whole range.
+        part = F.floor(F.col(f"{number}_slice") * F.lit(2**bits) / F.lit(len(splits)))
+        for bit in range(bits):
+            place = place + F.shiftleft(F.shiftright(part, bit).bitwiseAND(F.lit(1)).cast("long"), bit * len(keys) + len(keys) - 1 - i)
+    return df.withColumn(name, place).drop(*[f"{n}_slice" for n in numbers])
+
+
+def write_clustered(df: DataFrame, path: str, keys: list[str], files: int | None = None) -> None:
+    """Write ``df`` so that filters on any of ``keys``, or on several, skip most files.
+
+    Sorting by one key serves only filters on that key. Here a file holds a narrow range of every
+    key (see :func:`along_curve`), at the price of a wider range of the first.
+    """
+    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = along_curve(df, keys, "_place").repartitionByRange(n, "_place").sortWithinPartitions("_place")
+    placed.drop("_place").write.mode("errorifexists").parquet(path)
+
+
 def reset_namespace(spark: SparkSession, db: str, tables: list[str], source, afresh: bool = True) -> DataFrame:
     """Create database ``db`` and its tables, each loaded from ``source`` (attribute per table).
 

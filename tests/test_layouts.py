@@ -19,6 +19,37 @@ def test_sorted_files_hold_disjoint_ranges_in_order(spark, tmp_path):
     assert len(ranges) == 4 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
 
 
+def test_clustered_files_are_skipped_by_any_key(spark, tmp_path):
+    """A benchmark query's filters on a month, 1 of 10 customers and 1 of 10 suppliers, on made-up orders."""
+    orders = spark.range(64_000).select(
+        F.expr("date_add(DATE'1996-01-01', cast(id % 1000 AS int))").alias("day"),
+        *[F.pmod(F.xxhash64("id", F.lit(k)), F.lit(100)).alias(k) for k in ("customer", "supplier")])
+    layout.write_range_sorted(orders, str(tmp_path / "sorted"), "day", 512)
+    layout.write_clustered(orders, str(tmp_path / "clustered"), ["day", "customer", "supplier"], 512)
+    def files_left(name, wanted):
+        """Files whose least and greatest values leave room for a wanted row."""
+        stored = spark.read.parquet(str(tmp_path / name))
+        ranges = stored.groupBy(F.input_file_name()).agg(*[f(c).alias(f"{c}_{f.__name__}") for c in wanted for f in (F.min, F.max)])
+        for c, (low, high) in wanted.items():
+            ranges = ranges.where((F.col(f"{c}_min") <= F.lit(high)) & (F.col(f"{c}_max") >= F.lit(low)))
+        return ranges.count()
+
+    people = {"customer": (20, 29), "supplier": (60, 69)}
+    month = {"day": ("1997-12-01", "1997-12-31")}
+    left = [files_left(name, wanted) for wanted in (people, people | month) for name in ("sorted", "clustered")]
+    assert left[0] > 4 * left[1] and left[2] > left[3], left
+    assert spark.read.parquet(str(tmp_path / "clustered")).exceptAll(orders).isEmpty()
+
+
+def test_curve_over_missing_and_few_values(spark):
+    df = spark.createDataFrame([(1, None), (1, 2.0), (2, 2.0), (None, None)], "a int, b double")
+    places = {(r.a, r.b): r.p for r in layout.along_curve(df, ["a", "b"], "p").collect()}
+    assert len(set(places.values())) == 4 and max(places, key=places.get) == (None, None)
+    assert layout.along_curve(df.limit(0), ["a"], "p").count() == 0
+    with pytest.raises(ValueError):
+        layout.along_curve(df.withColumn("c", F.lit("x")), ["c"], "p")
+
+
 def test_tables_are_created_where_absent_or_all_afresh(spark):
     db = "layout_test"
     load = lambda n, **how: layout.reset_namespace(spark, db, ["items"], SimpleNamespace(items=spark.range(n)), **how).first().rows
