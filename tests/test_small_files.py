@@ -2,6 +2,7 @@
 
 import gzip
 
+from starloom.session import prepare
 from starloom.sources import staging
 
 
@@ -42,3 +43,17 @@ def test_a_line_is_parsed_once(spark, tmp_path):
     lines = staging.read_json_lines(spark, str(tmp_path), staging.EVENT_FIELDS)
     for part in staging.type_records(lines, staging.EVENT_STAGE, "line", keep=("file_path",)):
         assert _plan(part)[0].count("from_json(") == 1
+
+
+def test_few_tasks_look_up_many_files(spark, tmp_path):
+    prepare(spark)
+    for i in range(100):
+        (tmp_path / f"{i}.json").write_text('{"title": "t"}\n')
+    spark.sparkContext.setJobGroup("lookup", "files named one by one, as a stream names them")
+    try:
+        spark.read.schema("title string").json([str(f) for f in tmp_path.iterdir()])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("lookup") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 64
