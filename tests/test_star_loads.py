@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.jobs import music
-from starloom.sinks.files import current_path, read_current, read_days
+from starloom.sinks.files import current_path, load_replace, read_current, read_days
 from tests.test_music import LOG, SONGS, play, song
 
 
@@ -76,3 +76,16 @@ def test_reloading_a_day_replaces_that_day_alone(spark, tmp_path):
     silent = log.withColumn("page", F.lit("Home"))
     assert counts(music.reload_play_day(silent, songs, out, "2018-11-01")) == {1: (6, 0, True), 2: (4, 4, False)}
     assert read_days(spark, out, "file_date").count() == 4
+
+
+def test_many_folders_hold_the_same_table_as_a_partitioned_write(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [(i, 1990 + i % 3 if i % 7 else None, ("a/b", "50%", "x=y", "", None, "plain")[i % 6], i / 3) for i in range(200)],
+        "n int, year int, artist string, length double",
+    )
+    plain = load_replace(rows, f"{tmp_path}/plain", partition_by=["year", "artist"])
+    direct = load_replace(rows, f"{tmp_path}/direct", partition_by=["year", "artist"], many_folders=True)
+    folders = lambda root: {str(p.relative_to(root)) for p in Path(root).glob("*/*") if p.is_dir()}
+    assert folders(direct) == folders(plain) and not list(Path(direct).glob("*/*/.*.crc"))
+    a, b = read_current(spark, f"{tmp_path}/plain"), read_current(spark, f"{tmp_path}/direct")
+    assert a.schema == b.schema and _rows(a) == _rows(b)
