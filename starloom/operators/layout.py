@@ -11,10 +11,19 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.broadcast import estimated_bytes
 from starloom.session import scratch_path
 
 LAYOUT_DB = "starloom_layout"
 
+#: Size of the stored rows that one bucket gets, so that a task can sort it in little memory.
+BUCKET_BYTES = 16 * 1024 * 1024
+
+
+def bucket_count(stored: DataFrame, least: int = 8) -> int:
+    """The number of buckets for the rows of ``stored``, a table as read from its files: it grows with their size."""
+    return max(least, math.ceil((estimated_bytes(stored) or 0) / BUCKET_BYTES))
+
 
 def _ensure_db(spark: SparkSession, db: str) -> None:
     if not spark.catalog.databaseExists(db):
@@ -28,7 +37,8 @@ def write_bucketed(
 
     Two tables bucketed on the join key with the same bucket count join bucket by bucket:
     the plan has no exchange, so no row moves between tasks. The bucket count is the
-    number of join tasks; size it so one bucket of the larger table fits a task. Rows are
+    number of join tasks; size it so one bucket of the larger table fits a task (see
+    :func:`bucket_count`). Rows are
     dealt to tasks by bucket before the write, so a bucket is one file. They are
     sorted within each bucket on ``sort_by`` (the key by default). Each run writes a new
     table under a unique name.

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from starloom.operators import layout
 from starloom.plans import music
 from starloom.plans.events import has_user, plays
 from starloom.sources.tables import read_table
@@ -34,3 +35,9 @@ def test_quantiles_within_one_percent_of_rank(spark, sf01):
             hi = sum(x <= value for x in g.v)
             target = frac * n
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_a_larger_log_deals_its_songs_to_more_tasks(spark, sf01, monkeypatch):
+    monkeypatch.setattr(layout, "BUCKET_BYTES", 10_000)
+    est = music.approx_song_listeners(read_table(spark, sf01, "listen_log"))
+    assert est.rdd.getNumPartitions() == layout.bucket_count(read_table(spark, sf01, "listen_log")) > 8
