@@ -57,3 +57,12 @@ def test_tables_are_created_where_absent_or_all_afresh(spark):
     spark.range(2).write.saveAsTable(f"{db}.owned")
     with pytest.raises(ValueError):
         layout.reset_namespace(spark, db, ["owned"], SimpleNamespace(owned=spark.range(1)))
+
+
+def test_the_number_of_buckets_grows_with_the_stored_table(spark, tmp_path, monkeypatch):
+    spark.range(20_000).write.parquet(f"{tmp_path}/small")
+    spark.range(200_000).write.parquet(f"{tmp_path}/large")
+    small, large = spark.read.parquet(f"{tmp_path}/small"), spark.read.parquet(f"{tmp_path}/large")
+    assert layout.bucket_count(large) == 8
+    monkeypatch.setattr(layout, "BUCKET_BYTES", 5_000)
+    assert 8 < layout.bucket_count(small) < layout.bucket_count(large) / 5
