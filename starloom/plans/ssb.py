@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.broadcast import small_side
-from starloom.operators.layout import write_bucketed
+from starloom.operators.layout import bucket_count, write_bucketed
 from starloom.session import scratch_path
 from starloom.sinks.files import load_replace, read_current
 from starloom.sources.files import load_delimited_gzip
@@ -187,15 +187,16 @@ def store_colocated(lineorder: DataFrame, part: DataFrame, buckets: int) -> tupl
     return fact, write_bucketed(part, "part", "p_partkey", buckets)
 
 
-def load_tables(spark: SparkSession, raw_root: str, out: str, buckets: int) -> dict[str, DataFrame]:
+def load_tables(spark: SparkSession, raw_root: str, out: str, buckets: int | None = None) -> dict[str, DataFrame]:
     """Bulk-load the five tables from '|'-delimited gzip files under ``raw_root/<table>``.
 
     Fact and parts are stored twice, plain and co-located (bucketed on part key, the fact sorted by
-    date per bucket); the load time of each layout is written to ``out/load_times``. The other
-    dimensions are stored once, small enough for every task to get a copy. Returns the stored
-    tables, the plain layout as ``lineorder_plain`` and ``part_plain``.
+    date per bucket); the load time of each layout is written to ``out/load_times``. By default the
+    number of ``buckets`` follows from the size of the fact's files. The other dimensions are stored
+    once, small enough for every task to get a copy. Returns the stored tables, the plain layout as ``lineorder_plain`` and ``part_plain``.
     """
     raw = {name: load_delimited_gzip(spark, f"{raw_root}/{name}", schema, "|") for name, schema in TABLE_SCHEMAS.items()}
+    buckets = buckets or bucket_count(raw["lineorder"])
 
     def store(name: str) -> DataFrame:
         load_replace(raw[name], f"{out}/{name}")

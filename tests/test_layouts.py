@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import layout
+from starloom.plans import ssb
 
 
 def test_sorted_files_hold_disjoint_ranges_in_order(spark, tmp_path):
@@ -66,3 +67,13 @@ def test_the_number_of_buckets_grows_with_the_stored_table(spark, tmp_path, monk
     assert layout.bucket_count(large) == 8
     monkeypatch.setattr(layout, "BUCKET_BYTES", 5_000)
     assert 8 < layout.bucket_count(small) < layout.bucket_count(large) / 5
+
+
+def test_benchmark_files_load_into_more_buckets_the_larger_they_are(spark, tmp_path, monkeypatch):
+    for name, schema in ssb.TABLE_SCHEMAS.items():
+        columns = [F.col("id").cast(f.dataType).alias(f.name) for f in spark.createDataFrame([], schema).schema]
+        rows = spark.range(5000 if name == "lineorder" else 5).select(*columns)
+        rows.write.options(sep="|", compression="gzip", header="false").csv(f"{tmp_path}/raw/{name}")
+    monkeypatch.setattr(layout, "BUCKET_BYTES", 2_000)
+    tables = ssb.load_tables(spark, f"{tmp_path}/raw", f"{tmp_path}/tables")
+    assert len(tables["lineorder"].inputFiles()) > 8 and tables["lineorder"].count() == 5000
