@@ -2,6 +2,7 @@
 
 import gzip
 
+from starloom.jobs.staging import stage_event_log
 from starloom.session import prepare
 from starloom.sources import staging
 
@@ -57,3 +58,14 @@ def test_few_tasks_look_up_many_files(spark, tmp_path):
     tracker = spark.sparkContext.statusTracker()
     stages = [s for job in tracker.getJobIdsForGroup("lookup") for s in tracker.getJobInfo(job).stageIds]
     assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 64
+
+
+def test_event_files_are_parsed_once_for_staged_rows_and_rejects(spark, tmp_path):
+    # Made-up records: whole numbers in each form, and one user id that is none.
+    lines = ['{"userId": "7", "ts": "1E3"}', '{"userId": " 8 ", "ts": "12.0"}', '{"userId": "x9", "ts": "5"}', '{"userId": "10", "ts": ""}']
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "e.json").write_text("\n".join(lines))
+    staged = stage_event_log(spark, str(tmp_path / "in"), str(tmp_path / "rejects"))
+    assert {(r.user_id, r.ts) for r in staged.collect()} == {(7, 1000), (8, 12), (10, None)}
+    assert [(r.user_id, r.reason) for r in spark.read.parquet(str(tmp_path / "rejects")).collect()] == [("x9", "user_id")]
+    assert staged.inputFiles() and not any(f.endswith(".json") for f in staged.inputFiles())
