song_companions: hold fewer song pairs in each task

Symptom: Counting and ranking the pairs of songs spilled 822 MB to disk over 1.9 million events in 2.4 GB of heap.
Evidence: The few bytes of the sessions went to a handful of tasks that made over a million pairs each; then all pairs, in both directions, were shuffled, grouped and sorted again just to merge them with those of crowded sessions.
Fix: The number of pairs decides how many tasks share the sessions, and only each song's closest pairs are merged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1751 -> 1287 s, shuffle 7.01 -> 5.10 GB, spill 0.99 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 1141 -> 843 MB; at 6 GB of input CPU 9355 -> 6993 s, shuffle 47.09 -> 36.23 GB, spill 7.96 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 113 -> 16 s, peak JVM execution memory of a task 1829 -> 690 MB; with hot keys, at 1 GB of input CPU 1552 -> 1428 s, shuffle 7.44 -> 5.87 GB, spill 0.83 -> 0.66 GB, read 0.22 -> 0.22 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 1311 -> 1210 MB.

@@ -9,12 +9,23 @@ kind the first few in name order stand for all.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import dense_ids
 from starloom.plans.events import plays
 
+#: Pairs that a task makes of its sessions, so that it can count them in little memory.
+TASK_PAIRS = 500_000
+
+
+def session_tasks(sizes: DataFrame, least: int = 8) -> int:
+    """The number of tasks to pair the sessions of ``sizes(session, n)`` in: it grows with the pairs that they make."""
+    pairs = sizes.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+    return max(least, math.ceil(pairs / TASK_PAIRS))
+
 
 def paired_songs(heard: DataFrame) -> DataFrame:
     """``(a, b, sessions)`` with ``a < b`` for the songs of ``heard(session, id)``, paired session by session."""
@@ -46,6 +57,12 @@ def crowd_companions(songs: DataFrame, top: int) -> DataFrame:
     return songs.select(F.col("id").alias("a"), "kind").join(picked, "kind").where("a != b").select("a", "b", "sessions")
 
 
+def _closest(pairs: DataFrame, top: int) -> DataFrame:
+    """The ``top`` pairs of each song ``a`` with the most sessions, by ``rank``; ties go to the smaller ``b``."""
+    order = Window.partitionBy("a").orderBy(F.desc("sessions"), "b")
+    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+
+
 def song_companions(log: DataFrame, top: int = 10, crowd: int = 500) -> DataFrame:
     """For each song the ``top`` songs most often played in the same sessions.
 
@@ -58,19 +75,22 @@ def song_companions(log: DataFrame, top: int = 10, crowd: int = 500) -> DataFram
     # Numbers in name order make ties and joins cheap.
     names = dense_ids(played.select("song", "artist").distinct(), "id", order_by=["song", "artist"])
     heard = played.join(names, ["song", "artist"]).select("session", "id").checkpoint()
-    crowded = heard.groupBy("session").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("session")
+    sizes = heard.groupBy("session").agg(F.count("*").alias("n")).checkpoint()
+    crowded = sizes.where(F.col("n") > crowd).select("session")
     songs = _kinds(heard.join(crowded, "session", "left_semi")).checkpoint()
 
-    near = paired_songs(heard.join(crowded, "session", "left_anti"))
+    # Few bytes of sessions make many pairs, so the pairs decide how many tasks share the sessions.
+    dealt = heard.repartition(session_tasks(sizes.where(F.col("n") <= crowd)), "session")
+    near = paired_songs(dealt.join(crowded, "session", "left_anti"))
     for side in ("a", "b"):
         near = near.join(songs.select(F.col("id").alias(side), F.col("places").alias(f"in_{side}")), side, "left")
     shared = F.coalesce(F.size(F.array_intersect("in_a", "in_b")), F.lit(0))
     near = near.select("a", "b", (F.col("sessions") + F.when(F.col("in_a").isNull() | F.col("in_b").isNull(), 0).otherwise(shared)).alias("sessions"))
     both = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "sessions"))
-    # A pair met in ordinary sessions too has its full number above, which is the greater one.
-    found = both.unionByName(crowd_companions(songs, top)).groupBy("a", "b").agg(F.max("sessions").alias("sessions"))
-    order = Window.partitionBy("a").orderBy(F.desc("sessions"), "b")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # A pair met in ordinary sessions too has its full number above, which is the greater one. One that is not
+    # among the closest there cannot be among them here, so only the closest are merged.
+    found = _closest(both, top).drop("rank").unionByName(crowd_companions(songs, top))
+    ranked = _closest(found.groupBy("a", "b").agg(F.max("sessions").alias("sessions")), top)
     others = names.select(F.col("song").alias("companion_song"), F.col("artist").alias("companion_artist"), F.col("id").alias("b"))
     return ranked.join(names.withColumnRenamed("id", "a"), "a").join(others, "b").select(
         "song", "artist", "rank", "companion_song", "companion_artist", "sessions")

@@ -50,3 +50,23 @@ def test_a_crowded_session_gives_few_rows_for_each_song(spark):
 
 def test_no_plays(spark):
     assert companions.song_companions(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_plays_without_a_session_count_as_one_session(spark):
+    rows = [(None, "NextSong", f"song {k}", "x") for k in range(5)] + [(1, "NextSong", f"song {k}", "x") for k in (3, 4)]
+    for crowd in (2, 500):
+        got = companions.song_companions(spark.createDataFrame(rows, SCHEMA), 2, crowd).collect()
+        assert {tuple(r) for r in got} == expected(rows, 2)
+
+
+def test_more_pairs_are_made_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(companions, "TASK_PAIRS", 10)
+    rows = [(session, "NextSong", f"song {k}", "x") for session in range(12) for k in range(5)]
+    assert companions.session_tasks(spark.createDataFrame([(s, 5) for s in range(12)], "session int, n bigint")) == 12
+    plan = companions.song_companions(spark.createDataFrame(rows, SCHEMA))._jdf.queryExecution().toString()
+    assert ", 12), REPARTITION_BY_NUM" in plan
+
+
+def test_only_the_closest_pairs_are_merged_with_those_of_crowded_sessions(spark):
+    found = companions.song_companions(spark.createDataFrame(made_up_plays(), SCHEMA))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("WindowGroupLimit [a#") == 2
