@@ -191,9 +191,11 @@ def load_tables(spark: SparkSession, raw_root: str, out: str, buckets: int | Non
     """Bulk-load the five tables from '|'-delimited gzip files under ``raw_root/<table>``.
 
     Fact and parts are stored twice, plain and co-located (bucketed on part key, the fact sorted by
-    date per bucket); the load time of each layout is written to ``out/load_times``. By default the
-    number of ``buckets`` follows from the size of the fact's files. The other dimensions are stored
-    once, small enough for every task to get a copy. Returns the stored tables, the plain layout as ``lineorder_plain`` and ``part_plain``.
+    date per bucket). Their text is unpacked and parsed once, for the plain tables, which then fill the
+    co-located ones. ``out/load_times`` has the seconds that each layout took from the text files on,
+    so those of the co-located one include the plain one. By default the number of ``buckets`` follows
+    from the size of the fact's files. The other dimensions are stored once, small enough for every
+    task to get a copy. Returns the stored tables, the plain layout as ``lineorder_plain`` and ``part_plain``.
     """
     raw = {name: load_delimited_gzip(spark, f"{raw_root}/{name}", schema, "|") for name, schema in TABLE_SCHEMAS.items()}
     buckets = buckets or bucket_count(raw["lineorder"])
@@ -205,9 +207,10 @@ def load_tables(spark: SparkSession, raw_root: str, out: str, buckets: int | Non
     tables = {name: store(name) for name in ("supplier", "customer", "dwdate")}
     timings = {}
     (tables["lineorder_plain"], tables["part_plain"]), timings["plain"] = timed(lambda: (store("lineorder"), store("part")))
-    (tables["lineorder"], tables["part"]), timings["colocated"] = timed(
-        store_colocated, raw["lineorder"], raw["part"], buckets
+    (tables["lineorder"], tables["part"]), seconds = timed(
+        store_colocated, tables["lineorder_plain"], tables["part_plain"], buckets
     )
+    timings["colocated"] = timings["plain"] + seconds
     load_replace(spark.createDataFrame(list(timings.items()), "layout string, seconds double"), f"{out}/load_times")
     return tables
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import layout
 from starloom.plans import ssb
+from starloom.sinks.files import read_current
 
 
 def test_sorted_files_hold_disjoint_ranges_in_order(spark, tmp_path):
@@ -69,11 +70,39 @@ def test_the_number_of_buckets_grows_with_the_stored_table(spark, tmp_path, monk
     assert 8 < layout.bucket_count(small) < layout.bucket_count(large) / 5
 
 
-def test_benchmark_files_load_into_more_buckets_the_larger_they_are(spark, tmp_path, monkeypatch):
+def benchmark_files(spark, root, lines):
+    """Text files of the benchmark's tables, filled with made-up numbers."""
     for name, schema in ssb.TABLE_SCHEMAS.items():
         columns = [F.col("id").cast(f.dataType).alias(f.name) for f in spark.createDataFrame([], schema).schema]
-        rows = spark.range(5000 if name == "lineorder" else 5).select(*columns)
-        rows.write.options(sep="|", compression="gzip", header="false").csv(f"{tmp_path}/raw/{name}")
+        rows = spark.range(lines if name == "lineorder" else 5).select(*columns)
+        rows.write.options(sep="|", compression="gzip", header="false").csv(f"{root}/{name}")
+
+
+def test_benchmark_files_load_into_more_buckets_the_larger_they_are(spark, tmp_path, monkeypatch):
+    benchmark_files(spark, f"{tmp_path}/raw", 5000)
     monkeypatch.setattr(layout, "BUCKET_BYTES", 2_000)
     tables = ssb.load_tables(spark, f"{tmp_path}/raw", f"{tmp_path}/tables")
     assert len(tables["lineorder"].inputFiles()) > 8 and tables["lineorder"].count() == 5000
+
+
+def test_benchmark_text_is_parsed_once_for_both_layouts(spark, tmp_path, monkeypatch):
+    benchmark_files(spark, f"{tmp_path}/raw", 20)
+    odd = spark.createDataFrame([(None, 7), (None, 7), (3, None)], "lo_partkey bigint, lo_orderdate int")
+    declared = spark.createDataFrame([], ssb.TABLE_SCHEMAS["lineorder"])
+    declared.unionByName(odd, allowMissingColumns=True).write.mode("append").options(
+        sep="|", compression="gzip", header="false").csv(f"{tmp_path}/raw/lineorder")
+    read_from, store = [], ssb.store_colocated
+
+    def noted(fact, part, buckets):
+        read_from.extend(fact.inputFiles() + part.inputFiles())
+        return store(fact, part, buckets)
+
+    monkeypatch.setattr(ssb, "store_colocated", noted)
+    tables = ssb.load_tables(spark, f"{tmp_path}/raw", f"{tmp_path}/tables")
+    assert read_from and all(file.endswith(".parquet") for file in read_from)
+    for name in ("lineorder", "part"):
+        plain, colocated = ([tuple(r) for r in tables[t].collect()] for t in (f"{name}_plain", name))
+        assert sorted(plain, key=str) == sorted(colocated, key=str)
+    found = [(r.lo_partkey, r.lo_orderdate) for r in tables["lineorder"].where("lo_orderkey is null").collect()]
+    assert sorted(found, key=str) == [(3, None), (None, 7), (None, 7)]
+    assert {r.layout for r in read_current(spark, f"{tmp_path}/tables/load_times").collect()} == {"plain", "colocated"}
