song_companions: keep crowded sessions out of the tasks that pair songs

Symptom: When sessions were dealt to tasks to be paired, all songs of a very long session went to one task first, only to be dropped there.
Evidence: All rows of a session are sent to the same task, and the crowded sessions were filtered out after that.
Fix: Crowded sessions are left out before the others are dealt.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1751 -> 1287 s, shuffle 7.01 -> 5.10 GB, spill 0.99 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 1141 -> 843 MB; at 6 GB of input CPU 9355 -> 6993 s, shuffle 47.09 -> 36.23 GB, spill 7.96 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 113 -> 16 s, peak JVM execution memory of a task 1829 -> 690 MB; with hot keys, at 1 GB of input CPU 1552 -> 1428 s, shuffle 7.44 -> 5.87 GB, spill 0.83 -> 0.66 GB, read 0.22 -> 0.22 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 1311 -> 1210 MB.

@@ -79,9 +79,10 @@ def song_companions(log: DataFrame, top: int = 10, crowd: int = 500) -> DataFram
     crowded = sizes.where(F.col("n") > crowd).select("session")
     songs = _kinds(heard.join(crowded, "session", "left_semi")).checkpoint()
 
-    # Few bytes of sessions make many pairs, so the pairs decide how many tasks share the sessions.
-    dealt = heard.repartition(session_tasks(sizes.where(F.col("n") <= crowd)), "session")
-    near = paired_songs(dealt.join(crowded, "session", "left_anti"))
+    # Few bytes of sessions make many pairs, so the pairs decide how many tasks share the sessions. Crowded ones
+    # are left out first, as all songs of a session meet in one task.
+    ordinary = heard.join(crowded, "session", "left_anti")
+    near = paired_songs(ordinary.repartition(session_tasks(sizes.where(F.col("n") <= crowd)), "session"))
     for side in ("a", "b"):
         near = near.join(songs.select(F.col("id").alias(side), F.col("places").alias(f"in_{side}")), side, "left")
     shared = F.coalesce(F.size(F.array_intersect("in_a", "in_b")), F.lit(0))
